@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CODE_WIDTH = 6
-FLOAT_SUFFIX = r"\.0$"
 _ONLY_DIGITS = r"^[0-9]+$"
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -23,7 +22,8 @@ def _c(col: Column | str) -> Column:
 
 def strip_float_suffix(col: Column | str) -> Column:
     """Remove one literal trailing ``.0`` (a float export artefact)."""
-    return F.regexp_replace(_c(col), FLOAT_SUFFIX, "")
+    c = _c(col)
+    return F.when(c.endswith(".0"), c.substr(F.lit(1), F.length(c) - 2)).otherwise(c)
 
 
 def clean_code(col: Column | str, width: int = CODE_WIDTH) -> Column:

@@ -43,6 +43,14 @@ def _timestamp(parts: Column, year: int, month: int, day: int) -> Column:
     )
 
 
+def _from_parts(text: Column, year: int, month: int, day: int) -> Column:
+    # The split is bound once as a lambda variable, so the six part lookups
+    # never repeat it, even where the optimizer copies the expression into a
+    # pushed-down filter.
+    wrapped = F.array(F.split(text, _PART_SEPARATORS))
+    return F.transform(wrapped, lambda parts: _timestamp(parts, year, month, day)).getItem(0)
+
+
 def parse_call_date(col: Column | str) -> Column:
     """Parse a raw call date, day first, to ``timestamp_ntz``.
 
@@ -51,10 +59,7 @@ def parse_call_date(col: Column | str) -> Column:
     means midnight.  Anything else, and impossible dates, give NULL.
     """
     t = F.trim(_c(col))
-    parts = F.split(t, _PART_SEPARATORS)
-    return F.when(t.rlike(DAY_FIRST), _timestamp(parts, 3, 2, 1)).when(
-        t.rlike(ISO_DATE), _timestamp(parts, 1, 2, 3)
-    )
+    return F.when(t.rlike(DAY_FIRST), _from_parts(t, 3, 2, 1)).when(t.rlike(ISO_DATE), _from_parts(t, 1, 2, 3))
 
 
 def parse_iso_timestamp(col: Column | str) -> Column:
@@ -89,13 +94,18 @@ def calendar_columns(ts: Column | str) -> dict[str, Column]:
     }
 
 
+def _name_at(names: tuple[str, ...], position: Column) -> Column:
+    # element_at rejects 0 and counts negative positions from the end, so
+    # only 1..len(names) is looked up.
+    array = F.array(*[F.lit(n) for n in names])
+    return F.when((position >= 1) & (position <= len(names)), F.element_at(array, position))
+
+
 def month_abbreviation(month: Column | str) -> Column:
     """Spanish abbreviation of a month number 1..12 (NULL outside)."""
-    names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    return F.try_element_at(names, _c(month).cast("int"))
+    return _name_at(MONTH_ABBREVIATIONS, _c(month).cast("int"))
 
 
 def weekday_name(weekday: Column | str) -> Column:
     """Spanish name of a weekday number, Monday 0 (NULL outside 0..6)."""
-    names = F.array(*[F.lit(d) for d in WEEKDAY_NAMES])
-    return F.try_element_at(names, _c(weekday).cast("int") + 1)
+    return _name_at(WEEKDAY_NAMES, _c(weekday).cast("int") + 1)

@@ -22,11 +22,6 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "nan", "NaN", "None")
 # Normalized province values that mean "no usable province".
 PROVINCE_SENTINELS = ("0", "zona no delimitada")
 
-# Any run of Unicode white space (tab, no-break space, ideographic space ...)
-# plus the ASCII file/group/record/unit separators, which Python also treats
-# as white space.
-WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
-
 # Letters that do not decompose into a base letter and a mark but are still
 # spelled out when accents are removed.
 LIGATURES = (("ß", "ss"), ("æ", "ae"), ("œ", "oe"))
@@ -34,6 +29,14 @@ LIGATURES = (("ß", "ss"), ("æ", "ae"), ("œ", "oe"))
 # Latin blocks scanned to build the accent table: Latin-1 Supplement,
 # Latin Extended-A/B and Latin Extended Additional.
 _LATIN_RANGES = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
+# Combining Diacritical Marks, dropped from decomposed text.
+_COMBINING_RANGE = (0x0300, 0x036F)
+
+
+@lru_cache(maxsize=1)
+def whitespace_chars() -> str:
+    """Every character Python treats as white space (tab, no-break space, ...)."""
+    return "".join(chr(cp) for cp in range(0x3001) if chr(cp).isspace())
 
 
 @lru_cache(maxsize=1)
@@ -57,40 +60,67 @@ def accent_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+@lru_cache(maxsize=1)
+def folding_table() -> tuple[str, str]:
+    """One ``translate`` table for white space, accents and combining marks.
+
+    White space maps to a plain space, accented Latin letters to their base
+    letter, and combining marks (listed last, with no counterpart) are
+    deleted.
+    """
+    ws = whitespace_chars().replace(" ", "")
+    accented, plain = accent_table()
+    marks = "".join(chr(cp) for cp in range(_COMBINING_RANGE[0], _COMBINING_RANGE[1] + 1))
+    return ws + accented + marks, " " * len(ws) + plain
+
+
 def null_tokens(col: Column | str) -> Column:
     """Turn the export's "no value" texts into SQL NULL; keep all else verbatim."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
+def _collapse_spaces(c: Column) -> Column:
+    return F.trim(F.when(c.contains("  "), F.regexp_replace(c, " {2,}", " ")).otherwise(c))
+
+
 def collapse_whitespace(col: Column | str) -> Column:
     """Replace every run of Unicode white space by one space, then trim."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.trim(F.regexp_replace(c, WHITESPACE_RUN, " "))
+    ws = whitespace_chars().replace(" ", "")
+    return _collapse_spaces(F.translate(c, ws, " " * len(ws)))
 
 
 def strip_accents(col: Column | str) -> Column:
     """Remove accents and other combining marks from Latin text.
 
-    Precomposed letters go through a translate table; ``ß``, ``æ`` and
-    ``œ`` are spelled out; any remaining combining mark is dropped.
+    Precomposed letters go through a translate table, combining marks are
+    deleted, and ``ß``, ``æ`` and ``œ`` are spelled out.
     """
     c = F.col(col) if isinstance(col, str) else col
-    src, dst = accent_table()
-    c = F.translate(c, src, dst)
+    accented, plain = accent_table()
+    marks = "".join(chr(cp) for cp in range(_COMBINING_RANGE[0], _COMBINING_RANGE[1] + 1))
+    c = F.translate(c, accented + marks, plain)
     for letter, spelled in LIGATURES:
         c = F.replace(c, F.lit(letter), F.lit(spelled))
-    return F.regexp_replace(c, r"\p{M}+", "")
+    return c
 
 
 def norm(col: Column | str) -> Column:
     """Normalize a place or service name for matching and grouping.
 
     White space runs become one space, the text is trimmed, lower-cased and
-    its accents are removed.  NULL stays NULL; a text of only spaces gives
+    its accents are removed.  One ``translate`` folds white space, accents
+    and combining marks together; only texts with doubled spaces pay for a
+    regular expression.  NULL stays NULL; a text of only spaces gives
     ``''``.  Applying it twice changes nothing.
     """
-    return strip_accents(F.lower(collapse_whitespace(col)))
+    c = F.col(col) if isinstance(col, str) else col
+    src, dst = folding_table()
+    folded = F.lower(F.translate(c, src, dst))
+    for letter, spelled in LIGATURES:
+        folded = F.replace(folded, F.lit(letter), F.lit(spelled))
+    return _collapse_spaces(folded)
 
 
 def norm_province(col: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirena.functions.codes import clean_code
-from sirena.functions.text import PROVINCE_SENTINELS, norm
+from sirena.functions.text import is_usable_province, norm
 
 NAME_COLUMNS = ("provincia", "Canton", "Parroquia")
 TEXT_COLUMNS = ("provincia", "Canton", "Parroquia", "Servicio", "Subtipo")
@@ -22,8 +22,7 @@ NORM_COLUMNS = (("prov_norm", "provincia"), ("canton_norm", "Canton"), ("parr_no
 
 def usable_province(raw_province: Column) -> Column:
     """True when the normalized province is not NULL, ``0`` or the undelimited zone."""
-    n = norm(raw_province)
-    return F.coalesce(~n.isin(*PROVINCE_SENTINELS), F.lit(False))
+    return is_usable_province(norm(raw_province))
 
 
 def normalize_calls(raw: DataFrame) -> DataFrame:
@@ -44,8 +43,7 @@ def normalize_calls(raw: DataFrame) -> DataFrame:
 
 def drop_unusable_province(calls: DataFrame, column: str = "provincia") -> DataFrame:
     """Keep rows whose (already normalized) province is usable."""
-    c = F.col(column)
-    return calls.where(c.isNotNull() & ~c.isin(*PROVINCE_SENTINELS))
+    return calls.where(is_usable_province(F.col(column)))
 
 
 def clean_calls(raw: DataFrame) -> DataFrame:

@@ -19,52 +19,66 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Small inputs still split across all cores; large inputs are split by
+    # spark.sql.files.maxPartitionBytes as usual.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
 }
 
 
-def build_session(master: str = "local[*]", app: str = "sirena", shuffle_partitions: int = 8) -> SparkSession:
+_LOCAL_DIRS: dict[str, str] = {}
+
+
+def build_session(
+    master: str = "local[*]",
+    app: str = "sirena",
+    shuffle_partitions: int = 8,
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
     """A session with the settings the jobs assume (UI off, AQE on, UTC)."""
     builder = SparkSession.builder.master(master).appName(app)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set up for ``DataFrame.checkpoint``.
+def _configured_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+
 
-    Read from ``spark.checkpoint.dir``; when unset, a local-mode session gets
-    a fresh private folder and any other master is an error, because a
-    machine-local folder is not reachable from a cluster's executors.
+def work_dir(spark: SparkSession) -> str:
+    """Shared folder for checkpoints and the tables the jobs write.
+
+    It is ``spark.checkpoint.dir``.  When that is unset, a local-mode
+    session gets one fresh private folder for its lifetime; any other master
+    is an error, because a machine-local folder is not reachable from a
+    cluster's executors.
     """
+    configured = _configured_dir(spark)
+    if configured:
+        return configured.rstrip("/")
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
+    app = sc.applicationId
+    if app not in _LOCAL_DIRS:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-        configured = tempfile.mkdtemp(prefix="sirena-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="sirena-work-")
+    return _LOCAL_DIRS[app]
 
 
-def work_dir(spark: SparkSession) -> str:
-    """Shared folder for tables the jobs write (beside the checkpoints)."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not base:
-        base = ensure_checkpoint_dir(spark)
-    return base.rstrip("/")
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` usable: checkpoints go under ``work_dir``."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(f"{work_dir(spark)}/checkpoints")
+    return sc.getCheckpointDir() or f"{work_dir(spark)}/checkpoints"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

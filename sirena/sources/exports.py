@@ -157,20 +157,19 @@ def file_manifest(listing: DataFrame) -> DataFrame:
     """Chosen exports with sizes: ``(file_path, byte_size, size_mb, total_bytes)``.
 
     ``total_bytes`` is the sum over all chosen files, repeated on each row;
-    the listing is one row per file, so the unpartitioned window is small.
+    it is a scalar subquery, so no task ever holds the whole listing.
     """
-    from pyspark.sql import Window
-
     from sirena.functions.formatting import round_half_even
 
     chosen = select_input_files(listing).join(
         listing.select("file_path", "byte_size"), "file_path"
     )
+    total = chosen.select(F.coalesce(F.sum("byte_size"), F.lit(0)).cast("bigint")).scalar()
     return chosen.select(
         "file_path",
         "byte_size",
         round_half_even(F.col("byte_size") / 1048576.0).alias("size_mb"),
-        F.sum("byte_size").over(Window.partitionBy()).alias("total_bytes"),
+        total.alias("total_bytes"),
     )
 
 
@@ -201,6 +200,25 @@ def layout_columns(header: Sequence[str]) -> list[str]:
     return out
 
 
+def sniff_headers(spark: SparkSession, root: str, paths: Sequence[str], sep: str = ";") -> DataFrame:
+    """Header names of exports whose listing does not record them.
+
+    Reads only the first split of each file and keeps its first line: rows
+    of a split arrive in file order, and the partial aggregate of the one
+    task holding byte 0 of a file sees that line first.
+    """
+    root = root.rstrip("/")
+    lines = spark.read.text([f"{root}/{p}" for p in paths]).select(
+        "value", F.col("_metadata.file_path").alias("_uri"), F.col("_metadata.file_block_start").alias("_start")
+    )
+    first = lines.where(F.col("_start") == 0).groupBy("_uri").agg(F.first("value").alias("line"))
+    relative = F.regexp_extract(F.col("_uri"), r"([^/]+/[^/]+)$", 1)
+    names = F.transform(F.split(F.col("line"), sep), lambda n: F.regexp_replace(n, '^"|"$', ""))
+    return first.select(
+        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_path"), names.alias("header")
+    )
+
+
 def read_call_exports(
     spark: SparkSession,
     root: str,
@@ -210,7 +228,8 @@ def read_call_exports(
 ) -> DataFrame:
     """Read semicolon-separated exports, binding columns by each file's header.
 
-    ``listing`` gives ``file_path`` (relative to ``root``) and ``header``.
+    ``listing`` gives ``file_path`` (relative to ``root``) and ``header``;
+    CSV files whose header the listing lacks are sniffed first.
     Files are grouped by header layout and each layout is scanned once with
     a declared all-text schema in that layout's column order; the layouts are
     then aligned by name.  A multi-file CSV scan with one schema would bind
@@ -220,13 +239,21 @@ def read_call_exports(
     (lower-case names), with NULL where a file lacks a column.  Only the
     distinct layouts and their file lists reach the driver.
     """
+    root = root.rstrip("/")
+    known = listing.where(F.col("header").isNotNull()).select("file_path", "header")
+    unknown = [
+        r[0]
+        for r in listing.where(F.col("header").isNull() & F.col("file_path").endswith(".csv"))
+        .select("file_path")
+        .collect()
+    ]
+    if unknown:
+        known = known.unionByName(sniff_headers(spark, root, unknown, sep))
     layouts = (
-        listing.where(F.col("header").isNotNull())
-        .groupBy("header")
+        known.groupBy("header")
         .agg(F.sort_array(F.collect_list("file_path")).alias("paths"))
         .collect()
     )
-    root = root.rstrip("/")
     parts: list[DataFrame] = []
     for row in layouts:
         names = layout_columns(row["header"])

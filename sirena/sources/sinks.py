@@ -25,7 +25,14 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
 }
+# On read, an unquoted empty field is NULL and a quoted one ("") is ''.
+# Spark maps both to its null text, so the null text is set to a character
+# that never occurs in the data: unquoted empty fields still become NULL
+# (the parser substitutes the null text for them) and "" stays ''.
+_READ_NULL_TEXT = "\u0000"
 CSV_READ_OPTIONS = {
+    "nullValue": _READ_NULL_TEXT,
+    "emptyValue": "",
     "header": "true",
     "sep": ",",
     "quote": '"',
