@@ -294,3 +294,16 @@ def _verified(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, n: int, n
         .groupBy("cluster", "i", "j")
         .applyInArrow(join_sets, "a binary, b binary")
     )
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings) -> DataFrame:
+    """The rows of ``docs`` without those similar to one with a smaller id; ``settings`` as in ``similar_documents``.
+
+    Of each component the document with the smallest id stays, and so does every
+    document without words.  Components in which no row has an id stay whole.
+    """
+    found = similar_documents(docs, id_column=id_column, text_column=text_column, **settings)
+    dropped = found.where(~F.col("doc").eqNullSafe(F.col("component"))).select("doc", "text_hash").distinct()
+    same = F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("text_hash"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"))
+    return rows.join(dropped, same, "left_anti").select("row.*")

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirena.llm import byte_bpe, jaccard, line_dedup, packing, secrets, token_counts
+from sirena.llm import (
+    byte_bpe,
+    jaccard,
+    line_dedup,
+    nearest,
+    packing,
+    quality,
+    secrets,
+    token_counts,
+    toxicity,
+    vector_dedup,
+)
 from sirena.llm.storage import read_table, tokenizer_file
 
 
@@ -68,3 +79,32 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = F.filter("spans", lambda s: s.kind != "format")
     counts = [count(kind) for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from two thirds of the labels; the others remain for evaluation."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = toxicity.train_classifier(docs, labels.where(~held_out))
+    scored = toxicity.score_documents(docs.select("doc_id", "text", "lang"), model)
+    return scored.select("row.doc_id", "score", F.col("toxic").alias("over_language_threshold")).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "over_language_threshold",
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, from its text and from the source and language it belongs to."""
+    scored = quality.score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return scored.withColumn("keep", F.col("score") >= 0.5)
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth, by inner product."""
+    return nearest.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def similar_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's group of near-duplicates of its label, of which the first is kept."""
+    found = vector_dedup.similar_vectors(read_table(spark, tables_dir, "embeddings"), least=0.98)
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

@@ -224,7 +224,7 @@ def secret_spans(docs: DataFrame, formats: Formats) -> Column:
     return spans
 
 
-def redact(docs: DataFrame, text: Column, spans: Column, mark: str = "[secret]") -> Column:
+def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with every span, or group of overlapping spans, replaced by ``mark``."""
 
     @F.arrow_udf("string")
