@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from sirena.llm.components import components
-from sirena.llm.storage import stage
+from sirena.llm.storage import hash_filter, stage
 
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -287,8 +287,11 @@ def _verified(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, n: int, n
         return pa.table({"a": pa.array([a for a, _ in pairs], pa.binary()), "b": pa.array([b for _, b in pairs], pa.binary())})
 
     wanted = placed.withColumnRenamed("doc", "wanted")
+    # Most documents are in no cluster: their texts are not worth shuffling.
+    is_wanted = hash_filter(members.select(F.xxhash64("doc")))
     return (
-        texts.select("doc", "text")
+        texts.where(is_wanted(F.xxhash64("doc")))
+        .select("doc", "text")
         .join(wanted, F.col("doc").eqNullSafe(F.col("wanted")))
         .select("cluster", "i", "j", "node", "text")
         .groupBy("cluster", "i", "j")
