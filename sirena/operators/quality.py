@@ -15,6 +15,7 @@ from sirena.functions.dates import parse_call_date, timestamp_text
 from sirena.functions.formatting import percent
 from sirena.functions.text import norm
 from sirena.operators.ordering import numbered_head, running_totals
+from sirena.session import ensure_checkpoint_dir
 from sirena.sources.exports import bounded_broadcast
 
 UNDELIMITED_ZONE = "ZONA NO DELIMITADA"
@@ -23,8 +24,6 @@ UNDELIMITED_ZONE = "ZONA NO DELIMITADA"
 # file are deliberately not part of it.
 DUPLICATE_KEY = ("Fecha", "Canton", "Parroquia", "Cod_Parroquia", "Servicio", "Subtipo")
 
-MAX_BROADCAST_KEYS = 5_000_000
-
 
 def _unpivot(one_row: DataFrame, columns: Sequence[str], name: str, value: str) -> DataFrame:
     return one_row.select(
@@ -87,9 +86,8 @@ def flag_duplicates(cleaned: DataFrame, keys: Sequence[str] = DUPLICATE_KEY) ->
 
     NULLs compare equal.  Key counts are computed with a partial aggregate
     (a hot key costs one row per map task, not one task for all its rows)
-    and joined back with null-safe equality; the repeated keys are broadcast
-    when their number is small, else joined by shuffle with skew splitting.
-    Absent key columns are ignored.
+    and joined back with null-safe equality.  The planner chooses the join at
+    run time and splits a hot key.  Absent key columns are ignored.
     """
     present = [k for k in keys if k in cleaned.columns]
     repeated = (
@@ -97,7 +95,6 @@ def flag_duplicates(cleaned: DataFrame, keys: Sequence[str] = DUPLICATE_KEY) ->
         .agg(F.count(F.lit(1)).alias("veces"))
         .where(F.col("veces") > 1)
     )
-    repeated = bounded_broadcast(repeated, MAX_BROADCAST_KEYS)
     cond = None
     for i, k in enumerate(present):
         c = cleaned[k].eqNullSafe(repeated[f"_k{i}"])
@@ -295,8 +292,11 @@ def describe_table(df: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("columna"), v.alias("valor")) for c, v in zip(cols, as_text)])
         ).alias("s")
     ).select("s.columna", "s.valor")
-    per_value = stacked.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_value.groupBy("columna").agg(
+    ensure_checkpoint_dir(df.sparkSession)
+    # Totals and positions both read the counts: the table itself is read once.
+    per_value = stacked.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "columna string")
+    totals = names.join(per_value, "columna", "left").groupBy("columna").agg(
         F.sum(F.when(F.col("valor").isNotNull(), F.col("n"))).alias("cnt"),
         F.sum(F.when(F.col("valor").isNull(), F.col("n"))).alias("nulls"),
     )

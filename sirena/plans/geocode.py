@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from sirena.functions.dates import parse_call_date
 from sirena.operators.catalog import match_catalog, match_edition
-from sirena.functions.text import is_usable_province
+from sirena.functions.text import is_usable_province, null_tokens
 from sirena.operators.cleaning import clean_calls, normalize_calls
 from sirena.sources.exports import (
     accepted_files,
@@ -34,6 +34,7 @@ from sirena.sources.exports import (
     folder_year,
     select_input_files,
 )
+from sirena.sources.tables import CALL_COLUMNS
 
 GEOCODED_COLUMNS = (
     "Fecha", "provincia", "Canton", "Cod_Parroquia", "Parroquia", "Servicio", "Subtipo",
@@ -116,12 +117,14 @@ def rejected_rows(inputs: Inputs) -> DataFrame:
     """Raw rows of accepted files that do not reach the fact, with the reason.
 
     ``motivo`` is ``sin provincia`` for an unusable province, else
-    ``sin codigo``.  Raw columns come back as they were read.
+    ``sin codigo``.  Raw columns come back as the exports hold them, "no
+    value" tokens such as ``NA`` included; ``inputs.calls`` are landed rows.
     """
     accepted = accepted_files(inputs.listing, inputs.catalog)
     calls = calls_of_files(inputs.calls, accepted)
-    raw_cols = [F.col(c).alias(f"_raw_{c}") for c in calls.columns]
-    normalized = normalize_calls(calls.select(*calls.columns, *raw_cols))
+    raw_cols = [F.col(landed).alias(f"_raw_{name}") for name, landed in (*CALL_COLUMNS, ("source_file", "source_file"))]
+    read = [null_tokens(F.col(landed)).alias(name) for name, landed in CALL_COLUMNS]
+    normalized = normalize_calls(calls.select(*read, "source_file", *raw_cols))
     normalized = tag_source(normalized.withColumn("_keep", is_usable_province(F.col("provincia"))))
     matched = match_catalog(normalized, inputs.catalog)
     rejected = matched.where(~F.col("_keep") | F.col("DPA_PARROQ").isNull())

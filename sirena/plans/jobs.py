@@ -13,6 +13,7 @@ as keyword arguments.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from sirena.operators import catalog as cat
 from sirena.operators import marts, quality, reports, search
 from sirena.operators.cleaning import as_clean_table, clean_calls, province_filter_counts
 from sirena.plans import geocode as geo
-from sirena.sources import exports, tables
+from sirena.session import run_dir
+from sirena.sources import exports, sinks, tables
 
 RAW_COLUMNS = tables.EXPORT_NAMES
 RAW_WITH_SOURCE = RAW_COLUMNS + ("source_file",)
@@ -51,11 +53,6 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def scan_raw_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed raw calls with export column names and "no value" tokens as NULL."""
-    return tables.raw_calls(spark, tables_dir).select(*RAW_WITH_SOURCE)
-
-
 def tag_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed call row plus ``archivo_origen``, the plain file name."""
     landed = tables.incident_calls(spark, tables_dir)
@@ -73,8 +70,16 @@ def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def isolate_bad_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of every chosen export: accepted, or rejected with the reason."""
-    return exports.file_status(tables.export_files(spark, tables_dir), tables.parish_catalog(spark, tables_dir))
+    """Status of every chosen export: accepted, or rejected with the reason.
+
+    The statuses and the number of files of each are written side by side.
+    """
+    root = run_dir(spark, "file-status")
+    status = exports.file_status(tables.export_files(spark, tables_dir), tables.parish_catalog(spark, tables_dir))
+    sinks.write_parquet(status, f"{root}/file_status")
+    written = spark.read.parquet(f"{root}/file_status")
+    sinks.write_parquet(exports.status_counts(written), f"{root}/file_status_reports/counts")
+    return written
 
 
 def load_catalog_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,8 +93,14 @@ def load_catalog_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw calls with normalized names and codes, rows without a province dropped."""
-    return as_clean_table(_cleaned(spark, tables_dir))
+    """Raw calls with normalized names and codes, rows without a province dropped.
+
+    Rows before and after, and those removed, are written beside the table.
+    """
+    root = run_dir(spark, "clean")
+    sinks.write_parquet(as_clean_table(_cleaned(spark, tables_dir)), f"{root}/calls")
+    sinks.write_parquet(province_filter(spark, tables_dir), f"{root}/calls_reports/filter_counts")
+    return spark.read.parquet(f"{root}/calls")
 
 
 def province_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,13 +136,12 @@ def clean_parish_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def legacy_code_to_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integer readings of raw codes as older stages produced them (no NULL tokens)."""
     landed = tables.incident_calls(spark, tables_dir)
-    values = landed.select(F.trim("cod_parroquia").alias("t"), F.col("cod_parroquia").alias("valor"))
-    values = values.where(F.col("valor").isNotNull()).dropDuplicates(["valor"])
+    values = landed.select(F.trim("cod_parroquia").alias("valor")).dropna().distinct()
     return values.select(
         "valor",
-        strip_float_suffix(F.col("t")).alias("sin_sufijo"),
-        strict_int(F.col("t")).alias("estricto"),
-        lenient_int(F.col("t")).alias("flexible"),
+        strip_float_suffix(F.col("valor")).alias("sin_sufijo"),
+        strict_int(F.col("valor")).alias("estricto"),
+        lenient_int(F.col("valor")).alias("flexible"),
     )
 
 
@@ -200,12 +210,14 @@ def geocode_single_file(
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of accepted files that do not reach the fact, with the reason."""
-    return geo.rejected_rows(_inputs(spark, tables_dir))
+    return geo.rejected_rows(replace(_inputs(spark, tables_dir), calls=tables.incident_calls(spark, tables_dir)))
 
 
 def monthly_province_counts_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid incidents per province per month straight from the raw tables."""
-    return marts.count_by_month_province(_fact(spark, tables_dir))
+    """Valid incidents per province per month straight from the raw tables, written and read back."""
+    path = f"{run_dir(spark, 'monthly-series')}/conteos_mes_provincia"
+    sinks.write_parquet(marts.count_by_month_province(_fact(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------------------

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sirena.functions.dates import timestamp_text
+from sirena.functions.formatting import percent
 from sirena.operators import marts, quality, reports, search
 from sirena.operators.consolidate import union_common_columns
 from sirena.plans import geocode as geo
-from sirena.plans import incremental
 from sirena.plans.jobs import _inputs
 from sirena.plans.jobs import geocode_single_file as single_file_rows
 from sirena.session import run_dir
@@ -87,7 +87,10 @@ def geocode_single_file(
     rows = single_file_rows(spark, tables_dir, source_file, edition)
     sinks.write_parquet(rows, f"{root}/geocoded")
     written = spark.read.parquet(f"{root}/geocoded")
-    sinks.write_parquet(quality.coverage(written), f"{root}/reports/coverage")
+    catalog = tables.parish_catalog(spark, tables_dir)
+    known = edition is None or not catalog.where(F.col("edition_year") == edition).isEmpty()
+    error = F.lit(None if known else f"no catalogue edition {edition}").cast("string")
+    sinks.write_parquet(quality.coverage(written).withColumn("error", error), f"{root}/reports/coverage")
     sinks.write_parquet(quality.unmatched_places(written), f"{root}/reports/unmatched_places")
     return written
 
@@ -116,6 +119,9 @@ def write_yearly(spark: SparkSession, geocoded_path: str, year: int, path: str)
     summary = written.agg(
         F.count(F.lit(1)).alias("total_registros"),
         F.count("DPA_PARROQ").alias("georreferenciados"),
+        F.count_if(F.col("DPA_PARROQ").isNull()).alias("sin_georreferenciar"),
+        percent(F.count("DPA_PARROQ"), F.count(F.lit(1))).alias("porcentaje_exito"),
+        percent(F.count_if(F.col("DPA_PARROQ").isNull()), F.count(F.lit(1))).alias("porcentaje_fallo"),
         F.count_distinct("archivo_origen").alias("archivos"),
         F.min("Fecha").alias("fecha_min"),
         F.max("Fecha").alias("fecha_max"),
@@ -130,14 +136,22 @@ def _years(spark: SparkSession, geocoded_path: str) -> list[int]:
 
 
 def consolidate_year(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
-    """Merge one year's geocoded files into a yearly table (default: earliest year)."""
+    """Merge one year's geocoded files into a yearly table (default: earliest year).
+
+    Only files of that year are geocoded.
+    """
     root = run_dir(spark, "consolidate-year")
-    run = run_geocode(spark, _inputs(spark, tables_dir), f"{root}/geocode")
-    years = _years(spark, run.table)
+    inputs = _inputs(spark, tables_dir)
     if year is None:
-        if not years:
+        year = exports.accepted_files(inputs.listing, inputs.catalog).agg(F.min("catalog_year")).first()[0]
+        if year is None:
             return spark.createDataFrame([], geo.GEOCODED_SCHEMA).select(*YEARLY_COLUMNS)
-        year = years[0]
+    of_year = geo.Inputs(
+        calls=inputs.calls.where(exports.folder_year(F.col("source_file")) == year),
+        listing=inputs.listing.where(exports.folder_year(F.col("file_path")) == year),
+        catalog=inputs.catalog,
+    )
+    run = run_geocode(spark, of_year, f"{root}/geocode")
     return write_yearly(spark, run.table, year, f"{root}/yearly/{yearly_table_name(year)}")
 
 
@@ -392,16 +406,3 @@ def diagnose_file(spark: SparkSession, tables_dir: str, source_file: str | None
     findings = diagnose(rows, tables.parish_catalog(spark, tables_dir), province, canton, parish)
     sinks.write_parquet(findings.select(F.lit(source_file).alias("archivo"), "*"), root)
     return spark.read.parquet(root)
-
-
-def incremental_geocode_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incremental geocoding, run once over everything; returns the geocoded table.
-
-    Repeated runs, new files and stops are exercised by the tests; a single
-    run from an empty state processes every accepted export.
-    """
-    state = run_dir(spark, "incremental")
-    inputs = _inputs(spark, tables_dir)
-    incremental.run(spark, inputs, state)
-    return incremental.read_table(spark, state)
-

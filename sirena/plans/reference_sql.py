@@ -56,12 +56,18 @@ def _pct(part: str, total: str) -> str:
 
 _SENTINELS = "('0', 'zona no delimitada')"
 
+# The calls' texts as they landed, beside those read with "no value" tokens as NULL.
+_LANDED = ", ".join(
+    f"{c} AS landed_{c}" for c in ("fecha", "provincia", "canton", "cod_parroquia", "parroquia", "servicio", "subtipo")
+)
+
 BASE_CTES = f"""
 raw AS (
   SELECT source_file,
     {_tok('fecha')} AS fecha, {_tok('provincia')} AS provincia, {_tok('canton')} AS canton,
     {_tok('cod_parroquia')} AS cod_parroquia, {_tok('parroquia')} AS parroquia,
-    {_tok('servicio')} AS servicio, {_tok('subtipo')} AS subtipo, {_tok('extra')} AS extra
+    {_tok('servicio')} AS servicio, {_tok('subtipo')} AS subtipo, {_tok('extra')} AS extra,
+    {_LANDED}
   FROM incident_calls
 ),
 chosen AS (
@@ -347,7 +353,8 @@ REJECTED_ROWS_SQL = _q(f"""
   JOIN accepted a ON a.file_path = n.source_file
   LEFT JOIN cat_keys k ON k.edition_year = a.catalog_year AND k.code = n.n_code
 )
-SELECT source_file, fecha, provincia, canton, cod_parroquia, parroquia, servicio, subtipo,
+SELECT source_file, landed_fecha AS fecha, landed_provincia AS provincia, landed_canton AS canton,
+  landed_cod_parroquia AS cod_parroquia, landed_parroquia AS parroquia, landed_servicio AS servicio, landed_subtipo AS subtipo,
   CASE WHEN n_prov IS NULL OR n_prov IN {_SENTINELS} THEN 'sin provincia' ELSE 'sin codigo' END AS motivo
 FROM matched WHERE n_prov IS NULL OR n_prov IN {_SENTINELS} OR dpa IS NULL
 """).replace("\n, matched", ", matched")
@@ -448,10 +455,10 @@ SELECT file_path, filas, fecha_nula, fecha_invalida, {_pct('fecha_invalida', 'fi
 """)
 
 LEGACY_CODE_TO_INT_SQL = f"""
-SELECT valor, regexp_replace(trim(valor), '\\.0$', '') AS sin_sufijo,
-  CASE WHEN NOT contains(trim(valor), 'nan') AND regexp_matches(trim(valor), '^[0-9]+$') THEN TRY_CAST(trim(valor) AS BIGINT) END AS estricto,
+SELECT valor, regexp_replace(valor, '\\.0$', '') AS sin_sufijo,
+  CASE WHEN NOT contains(valor, 'nan') AND regexp_matches(valor, '^[0-9]+$') THEN TRY_CAST(valor AS BIGINT) END AS estricto,
   {_lenient_int('valor')} AS flexible
-FROM (SELECT DISTINCT cod_parroquia AS valor FROM incident_calls WHERE cod_parroquia IS NOT NULL)
+FROM (SELECT DISTINCT trim(cod_parroquia) AS valor FROM incident_calls WHERE cod_parroquia IS NOT NULL)
 """
 
 SHAPE_PROFILE_SQL = _q(

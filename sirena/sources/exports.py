@@ -127,6 +127,14 @@ def file_status(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def status_counts(status: DataFrame) -> DataFrame:
+    """Accepted and rejected files: ``(aceptados, rechazados)``."""
+    return status.agg(
+        F.count_if(F.col("status") == "accepted").alias("aceptados"),
+        F.count_if(F.col("status") == "rejected").alias("rechazados"),
+    )
+
+
 def accepted_files(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     """Accepted exports: ``(file_path, catalog_year)``."""
     return (

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from sirena.operators.consolidate import union_all_columns, union_common_columns
+from sirena.operators import quality
 from sirena.plans import geocode as geo
 from sirena.plans import incremental
 from sirena.sources import exports, sinks, tables
@@ -107,7 +108,7 @@ def test_incremental_runs_resume_without_duplicates(spark, scratch):
     assert {r.file_path for r in files} == {"2021/emergencias_1.csv", "2021/emergencias_2.csv"}
     # A run that stopped after writing one file's partition but before committing it.
     first = [(r.file_path, r.modified_at) for r in files if r.file_path.endswith("_1.csv")]
-    incremental.process_batch(spark, inputs, state, first, "stopped", commit=False)
+    incremental.process_batch(spark, inputs, state, first, commit=False)
     incremental.run(spark, inputs, state, batch_files=1)
     incremental.run(spark, inputs, state, batch_files=1)
     table = incremental.read_table(spark, state)
@@ -115,3 +116,45 @@ def test_incremental_runs_resume_without_duplicates(spark, scratch):
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, batch.collect()))
     assert table.where(F.col("archivo_origen") == "emergencias_1.csv").count() == 2
     assert incremental.pending_files(spark, inputs, state).count() == 0
+
+
+def test_incremental_table_follows_changed_emptied_rejected_and_vanished_files(spark, scratch):
+    inputs = _tiny_inputs(spark)
+    state = f"{scratch}/state"
+    incremental.run(spark, inputs, state)
+    later = F.lit(dt.datetime(2021, 9, 1)).cast("timestamp_ntz")
+    first, second = F.col("file_path").endswith("_1.csv"), F.col("file_path").endswith("_2.csv")
+
+    def table_after(calls, listing):
+        now = geo.Inputs(calls, listing, inputs.catalog)
+        incremental.run(spark, now, state)
+        rows = sorted(map(tuple, incremental.read_table(spark, state).collect()))
+        assert rows == sorted(map(tuple, geo.geocode(now).collect()))
+        return rows
+
+    changed = inputs.listing.withColumn("modified_at", later)
+    twice = inputs.calls.unionByName(inputs.calls)
+    assert len(table_after(twice, changed)) == 2 * len(table_after(inputs.calls, changed.withColumn("modified_at", later + F.expr("interval 1 day"))))
+    emptied = inputs.calls.where(~F.col("source_file").endswith("_1.csv"))
+    third = inputs.listing.withColumn("modified_at", later + F.expr("interval 2 days"))
+    assert all(row[-1] != "emergencias_1.csv" for row in table_after(emptied, third))
+    rejected = third.withColumn("header", F.when(second, F.array(F.lit("Fecha"))).otherwise(F.col("header")))
+    assert table_after(emptied, rejected) == []
+    assert len(table_after(emptied, third)) > 0  # accepted again, though unchanged
+    assert table_after(inputs.calls, third.where(~first & ~second)) == []
+    log = incremental.read_log(spark, state)
+    assert log.where("processed_at is null").isEmpty() and not log.where("attempt is null").isEmpty()
+
+
+def test_repeated_calls_are_joined_without_a_forced_broadcast(spark):
+    rows = [("2021-01-01", "a", "b", "c", "d", "e")] * 300 + [(None, "a", "b", "c", "d", "e")] * 2 + [("x", "a", "b", "c", "d", "e")]
+    calls = spark.createDataFrame(rows, ", ".join(f"{k} string" for k in quality.DUPLICATE_KEY))
+    found = quality.flag_duplicates(calls)
+    assert "ResolvedHint" not in found._jdf.queryExecution().analyzed().toString()
+    assert found.groupBy("veces").count().orderBy("veces").collect() == [(2, 2), (300, 300)]
+
+
+def test_describing_an_empty_table_gives_every_figure(spark):
+    described = quality.describe_table(spark.createDataFrame([], "a string, b timestamp_ntz"))
+    assert described.count() == 14
+    assert {r.valor for r in described.where("estadistico in ('count', 'null_count')").collect()} == {"0"}
