@@ -31,13 +31,19 @@ _LOCAL_DIRS: dict[str, str] = {}
 def build_session(
     master: str = "local[*]",
     app: str = "sirena",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the settings the jobs assume (UI off, AQE on, UTC)."""
+    """A session with the settings the jobs assume (UI off, AQE on, UTC).
+
+    Shuffle partitions are the cluster's own setting unless given; a local session gets 8.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
