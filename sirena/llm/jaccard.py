@@ -35,7 +35,7 @@ class _Words(dict):
     """Hash by word, emptied when full."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1 << 19:
+        if len(self) >= 1 << 18:
             self.clear()
         value = xxhash.xxh3_64_intdigest(word)
         if len(word) <= 64:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +40,7 @@ def _sigmoid(z):
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-@dataclass(eq=False)
+@dataclass
 class Model:
     embeddings: np.ndarray
     filters: dict[int, np.ndarray]  # by width: (width, SIZE, FILTERS)
@@ -119,7 +118,7 @@ class _Numbers(dict):
 class Scorer:
     """Applies a model to texts, with the filters' responses to each known word kept at hand."""
 
-    LIMIT = 1 << 19
+    LIMIT = 1 << 18
 
     def __init__(self, model: Model):
         self.model = model
@@ -167,12 +166,6 @@ class Scorer:
         return float(_sigmoid(slope * self.raw(text) + shift))
 
 
-@lru_cache(maxsize=1)
-def _scorer(model: Model) -> Scorer:
-    """One scorer for all tasks of a worker."""
-    return Scorer(model)
-
-
 def _calibrate(model: Model, rows: list[tuple[str, str | None, int]]) -> None:
     """Fit the scale to log odds and a threshold per language on (text, language, toxic) not trained on."""
     scorer = Scorer(model)
@@ -263,7 +256,7 @@ def score_documents(
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of = _scorer(shared.value).score if isinstance(shared.value, Model) else lambda _: shared.value
+        of = Scorer(shared.value).score if isinstance(shared.value, Model) else lambda _: shared.value
         for texts in batches:
             yield pa.array([of(t.as_py()) for t in texts], pa.float64())
 
