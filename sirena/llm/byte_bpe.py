@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,21 @@ from pyspark.sql import functions as F
 #: How the vocabulary's texts are cut into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same cuts for Latin texts, at more than twice the speed.
+_LATIN = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_²³¹¼½¾]+| ?[\d²³¹¼½¾]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+)
+_NOT_LATIN = re.compile("[^\x00-\x1b\x20-\u024f]")
+
+
+def splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
+    """A function that cuts a text into pre-tokens."""
+    general = regex.compile(pattern).findall
+    if pattern != SPLIT_PATTERN:
+        return general
+    return lambda text: general(text) if _NOT_LATIN.search(text) else _LATIN.findall(text)
+
+
 _MASK = (1 << 64) - 1
 _SPREAD = 0x9E3779B97F4A7C15
 
@@ -69,7 +85,7 @@ class Codec:
 
     def __init__(self, rank_lines: bytes):
         self.ranks = {
-            base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines() )
+            base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())
         }
         tokens = list(self.ranks)
         self.whole = PerfectHash(tokens)
@@ -149,7 +165,7 @@ def codec_columns(spark: SparkSession, rank_lines: bytes, pattern: str = SPLIT_P
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, split = _codec(shared.value)[1], regex.compile(pattern).findall
+        pieces, split = _codec(shared.value)[1], splitter(pattern)
         for texts in batches:
             packed = [b"".join(map(pieces.__getitem__, split(t.as_py() or ""))) for t in texts]
             ends = np.cumsum([0, *map(len, packed)]) // 4
