@@ -1,8 +1,9 @@
 """Joining documents whose sets of word n-grams have a high Jaccard similarity.
 
 Similar sets differ in few n-grams.  Cut both by hash into more parts than they
-can differ in, and at least one part is equal: documents that share such a part
-are gathered into clusters, everything else needs no comparison.  In a cluster the
+can differ in, and some parts must be equal.  A document that shares fewer parts with
+all others than it would with a similar one needs no comparison; those left that share
+a part are gathered into clusters.  In a cluster the
 sets, in one global order of n-grams, are stored in a prefix tree.  Each set is
 joined with the whole tree at once: sets with a common beginning share the count
 of their overlap, and a branch is left as soon as the n-grams still to come
@@ -20,7 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from sirena.llm.components import components
 from sirena.llm.storage import hash_filter, stage
@@ -81,10 +82,14 @@ def _levels(num: int, den: int) -> tuple[list[int], list[int]]:
     return starts, differ
 
 
-def part_keys(grams: np.ndarray, num: int, den: int) -> np.ndarray:
-    """Keys of the set's parts; two different sets of the wanted similarity share one at least."""
+def part_keys(grams: np.ndarray, num: int, den: int) -> tuple[np.ndarray, list[int]]:
+    """Keys of the set's parts in two size classes, and how many of each class a similar set shares at least.
+
+    The lowest bit of a key tells the class, even or odd, and is the place of its number.
+    """
+    least = [0, 0]
     if not len(grams):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), least
     starts, differ = _levels(num, den)
     own = bisect_right(starts, len(grams)) - 1
     values, keys = _mixed(grams * _M2), []
@@ -92,14 +97,35 @@ def part_keys(grams: np.ndarray, num: int, den: int) -> np.ndarray:
         most = differ[level]
         if not most:
             continue  # only equal sets are similar here
-        parts = np.uint64(most + 4 + most // 8)
+        parts = np.uint64(most + 4 + most // 4)
         part = ((grams >> np.uint64(32)) * parts) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
         where = part[first] + np.uint64(level << 40)
-        keys.append(_mixed(np.add.reduceat(values, first) + where * _M2))
+        of_level = _mixed(np.add.reduceat(values, first) + where * _M2)
         if len(first) <= most:  # too few parts hold anything to be sure: such sets meet here
-            keys.append(_mixed(np.array([level], np.uint64)))
-    return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
+            of_level = np.append(of_level, _mixed(np.array([level], np.uint64)))
+        keys.append(of_level >> np.uint64(1) << np.uint64(1) | np.uint64(level & 1))
+        least[level & 1] = max(len(first) - most, 0)
+    return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64), least
+
+
+def _sharing(by_key: DataFrame, least: DataFrame) -> DataFrame:
+    """The rows ``short``, ``key`` whose set shares as many keys of that size class as ``least`` asks for."""
+    key = Window.partitionBy("key")
+    shared = stage(
+        by_key.select("short", "key", F.min("short").over(key).alias("low"), F.max("short").over(key).alias("high"))
+        .where("low != high")
+        .select("short", "key"),
+        "shared-keys",
+    )
+    odd = F.col("key").bitwiseAND(1).alias("odd")
+    enough = (
+        shared.groupBy("short", odd).agg(F.count("*").alias("n"))
+        .join(least, "short")
+        .where(F.col("n") >= F.get("least", F.col("odd").cast("int")))
+        .select("short", "odd")
+    )
+    return shared.select("*", odd).join(enough, ["short", "odd"], "left_semi").select("short", "key")
 
 
 class PrefixTree:
@@ -218,30 +244,37 @@ def similar_documents(
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, keys, seen = [], [], [], set()
+            nodes, sizes, keys, least, seen = [], [], [], [], set()
             for text in batch.column(2):
                 grams = gram_set(text.as_py(), n)
                 node = xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None
                 # One copy of a set is enough to find its neighbours.
-                keys.append(None if node is None or node in seen else part_keys(grams, num, den))
+                own = (None, None) if node is None or node in seen else part_keys(grams, num, den)
+                keys.append(own[0])
+                least.append(own[1])
                 seen.add(node)
                 nodes.append(node)
                 sizes.append(len(grams))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(nodes, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                ["doc", "text_hash", "node", "n_grams", "keys"],
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(least, pa.list_(pa.int32()))],
+                ["doc", "text_hash", "node", "n_grams", "keys", "least"],
             )
 
     schema = StructType(
         [*texts.schema.fields[:2], StructField("node", BinaryType()), StructField("n_grams", LongType()),
-         StructField("keys", ArrayType(LongType()))]
+         StructField("keys", ArrayType(LongType())), StructField("least", ArrayType(IntegerType()))]
     )
     known = stage(texts.mapInArrow(keyed, schema), "gram-sets")
 
-    by_key = known.select("node", F.explode("keys").alias("key"))
-    least = F.min("node").over(Window.partitionBy("key"))
-    clusters = components(by_key.select(F.col("node").alias("a"), least.alias("b")).where("a != b").distinct())
+    # Keys travel with a short hash of their set, as most of them are shared by no other.
+    short = F.xxhash64("node").alias("short")
+    least = known.where("least is not null").select(short, "least").distinct()
+    by_key = known.select(short, F.explode("keys").alias("key"))
+    for _ in range(2):  # what the first pass leaves out no longer counts in the second
+        by_key = _sharing(by_key, least)
+    first = F.min("short").over(Window.partitionBy("key"))
+    clusters = components(by_key.select(F.col("short").alias("a"), first.alias("b")).where("a != b").distinct())
 
     nodes = known.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"), F.max("n_grams").alias("n_grams"))
     links = components(_verified(texts, nodes, clusters, n, num, den))
@@ -259,9 +292,10 @@ def similar_documents(
 def _verified(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, n: int, num: int, den: int) -> DataFrame:
     """Edges ``a``, ``b`` that span the components of truly similar sets in each cluster."""
     members = stage(
-        clusters.select("node", F.col("root").alias("cluster"))
-        .unionByName(clusters.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
-        .join(nodes, "node"),
+        clusters.select(F.col("node").alias("short"), F.col("root").alias("cluster"))
+        .unionByName(clusters.select(F.col("root").alias("short"), F.col("root").alias("cluster")).distinct())
+        .join(nodes.withColumn("short", F.xxhash64("node")), "short")
+        .drop("short"),
         "members",
     )
     blocks = members.groupBy("cluster").agg(
