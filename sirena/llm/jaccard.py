@@ -4,7 +4,7 @@ Similar sets differ in few n-grams.  Cut both by hash into more parts than they
 can differ in, and some parts must be equal.  A document that shares fewer parts with
 all others than it would with a similar one needs no comparison; those left that share
 a part are gathered into clusters.  In a cluster the
-sets, in one global order of n-grams, are stored in a prefix tree.  Each set is
+sets, in one order of n-grams with the rarest first, are stored in a prefix tree.  Each set is
 joined with the whole tree at once: sets with a common beginning share the count
 of their overlap, and a branch is left as soon as the n-grams still to come
 cannot reach the similarity.
@@ -128,43 +128,49 @@ def _sharing(by_key: DataFrame, least: DataFrame) -> DataFrame:
     return shared.select("*", odd).join(enough, ["short", "odd"], "left_semi").select("short", "key")
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
 class PrefixTree:
-    """Sets of numbers in ascending order; runs without a branch are one node."""
+    """Sets of numbers in ascending order; runs without a branch are few nodes, each as long as all before it.
+
+    Nodes are numbered level by level, so that the children of each follow one another.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
         order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
-        self.runs: list[np.ndarray] = []
-        self.depth: list[int] = []
-        self.parent: list[int] = []
-        self.children: list[list[int]] = []
-        self.ends: list[list[int]] = []
-        self.sizes: list[tuple[int, int]] = []
-        todo = [(0, len(order), 0, -1)]
-        while todo:
-            lo, hi, depth, parent = todo.pop()
+        runs, rows = [], []
+        todo = [(0, len(order), 0)]
+        for lo, hi, depth in todo:  # grows on the way
             first, last = sets[order[lo]], sets[order[hi - 1]]
             n = min(len(first), len(last))
             unequal = np.flatnonzero(first[depth:n] != last[depth:n])
-            end = depth + int(unequal[0]) if len(unequal) else n
-            node = len(self.runs)
-            sizes = [len(sets[order[i]]) for i in range(lo, hi)]
-            self.runs.append(first[depth:end])
-            self.depth.append(end)
-            self.parent.append(parent)
-            self.children.append([])
-            self.sizes.append((min(sizes), max(sizes)))
-            if parent >= 0:
-                self.children[parent].append(node)
+            end = min(depth + int(unequal[0]) if len(unequal) else n, max(16, 2 * depth))
             at = lo
             while at < hi and len(sets[order[at]]) == end:
                 at += 1
-            self.ends.append(order[lo:at])
+            ending, child = at - lo, len(todo)
             while at < hi:
                 head, start = sets[order[at]][end], at
                 while at < hi and sets[order[at]][end] == head:
                     at += 1
-                todo.append((start, at, end, node))
+                todo.append((start, at, end))
+            runs.append(first[depth:end])
+            rows.append((lo, hi, end, end - depth, int(first[end - 1]) if end else -1, ending, child, len(todo) - child))
+        self.order, self.grams = np.array(order), np.concatenate(runs)
+        self.lo, self.hi, self.depth, self.length, self.last, self.ending, self.child, self.children = np.array(rows).T
+        self.start = np.cumsum(self.length) - self.length
+        self.smallest, self.largest = self._extremes(np.array([len(s) for s in sets]))
+
+    def _extremes(self, of_set: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Least and greatest value among the sets at or below each node."""
+        values = np.append(of_set[self.order], 0)
+        spans = np.stack([self.lo, self.hi], 1).ravel()
+        return np.minimum.reduceat(values, spans)[::2], np.maximum.reduceat(values, spans)[::2]
 
     def linked(self, num: int, den: int) -> list[int]:
         """For each set the number of the first set of its component under similarity >= num / den."""
@@ -175,50 +181,73 @@ class PrefixTree:
                 root[i] = i = root[root[i]]
             return i
 
-        largest = max((int(s[-1]) for s in self.sets if len(s)), default=0)
-        inside = np.zeros(largest + 1, bool)
-        settled = [-1] * len(self.runs)  # a set of the component that all sets below belong to
+        inside = np.zeros(int(self.grams.max(initial=0)) + 1, bool)
         for x, grams in enumerate(self.sets):
-            if x % 64 == 1:
-                self._settle(settled, find)
+            if x % 64 < 2:
+                known = np.array([find(i) for i in range(len(root))])
+                low, high = self._extremes(known)
             inside[grams] = True
-            todo = [(0, 0)]
-            while todo:
-                node, shared = todo.pop()
-                if settled[node] >= 0 and find(settled[node]) == find(x):
-                    continue
-                run, depth = self.runs[node], self.depth[node]
-                left = len(grams)
-                if depth:
-                    if len(run):
-                        shared += int(np.count_nonzero(inside[run]))
-                        left -= int(np.searchsorted(grams, run[-1], "right"))
+            nodes, shared = np.zeros(1, int), np.zeros(1, int)
+            while len(nodes):
+                # A branch whose sets are all in the component of x has nothing to add.
+                new = (low[nodes] != known[x]) | (high[nodes] != known[x])
+                nodes, shared = nodes[new], shared[new]
+                length, depth = self.length[nodes], self.depth[nodes]
+                found = np.append(0, np.cumsum(inside[self.grams[_ranges(self.start[nodes], length)]]))
+                ends = np.cumsum(length)
+                shared = shared + found[ends] - found[ends - length]
+                left = len(grams) - np.searchsorted(grams, self.last[nodes], "right")
                 # The best size below is the one that all grams left of x could fill.
-                size = min(max(depth + left, self.sizes[node][0]), self.sizes[node][1])
-                most = shared + min(size - depth, left)
-                if den * most < num * (len(grams) + size - most):
-                    continue
-                for y in self.ends[node]:
-                    if den * shared >= num * (len(grams) + depth - shared) and (a := find(x)) != (b := find(y)):
+                size = np.clip(depth + left, self.smallest[nodes], self.largest[nodes])
+                most = shared + np.minimum(size - depth, left)
+                near = den * most >= num * (len(grams) + size - most)
+                similar = nodes[near & (den * shared >= num * (len(grams) + depth - shared))]
+                for y in self.order[_ranges(self.lo[similar], self.ending[similar])].tolist():
+                    if (a := find(x)) != (b := find(y)):
                         root[max(a, b)] = min(a, b)
-                todo += [(child, shared) for child in self.children[node]]
+                nodes, shared = nodes[near], shared[near]
+                shared = np.repeat(shared, self.children[nodes])
+                nodes = _ranges(self.child[nodes], self.children[nodes])
             inside[grams] = False
         return [find(i) for i in range(len(root))]
 
-    def _settle(self, settled: list[int], find) -> None:
-        for node in range(len(self.runs) - 1, -1, -1):
-            below = {find(y) for y in self.ends[node]}
-            below.update(find(settled[c]) if settled[c] >= 0 else -1 for c in self.children[node])
-            settled[node] = below.pop() if len(below) == 1 else -1
+
+def _meeting(sets: list[np.ndarray], num: int, den: int) -> list[list[int]]:
+    """Groups of sets outside which none is similar to one inside; sets similar to no other are left out.
+
+    ``sets`` hold ranks with the rarest n-gram first.  Similar sets share one of the
+    rarest n-grams of each: as many as may be missing from the other, and one more.
+    """
+    root = list(range(len(sets)))
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    holder: dict[int, int] = {}
+    for i, grams in enumerate(sets):
+        for gram in grams[: len(grams) - -(-len(grams) * num // den) + 1].tolist():
+            a, b = find(holder.setdefault(gram, i)), find(i)
+            root[max(a, b)] = min(a, b)
+    groups: dict[int, list[int]] = {}
+    for i in range(len(sets)):
+        groups.setdefault(find(i), []).append(i)
+    return [group for group in groups.values() if len(group) > 1]
 
 
 def similar_sets(sets: list[np.ndarray], num: int, den: int) -> list[int]:
     """For each set of hashes the number of the first set of its component."""
     values, at, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(values), np.uint32)
-    rank[np.argsort(-n, kind="stable")] = np.arange(len(values), dtype=np.uint32)  # frequent first: more is shared
+    rank[np.argsort(n, kind="stable")] = np.arange(len(values), dtype=np.uint32)  # rare first: branches end early
     cuts = np.cumsum([len(s) for s in sets])[:-1]
-    return PrefixTree([np.sort(s) for s in np.split(rank[at], cuts)]).linked(num, den)
+    ranked = [np.sort(s) for s in np.split(rank[at], cuts)]
+    first = list(range(len(sets)))
+    for group in _meeting(ranked, num, den):
+        for i, root in zip(group, PrefixTree([ranked[i] for i in group]).linked(num, den)):
+            first[i] = group[root]
+    return first
 
 
 def similar_documents(
