@@ -305,15 +305,20 @@ def similar_documents(
     first = F.min("short").over(Window.partitionBy("key"))
     clusters = components(by_key.select(F.col("short").alias("a"), first.alias("b")).where("a != b").distinct())
 
-    nodes = known.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"), F.max("n_grams").alias("n_grams"))
+    nodes = known.where("node is not null").groupBy("node").agg(
+        F.min("doc").alias("doc"), F.max("n_grams").alias("n_grams"), F.count("*").alias("copies")
+    )
     links = components(_verified(texts, nodes, clusters, n, num, den))
     # The smallest id of a component: over its sets, then back to each set.
-    rooted = nodes.join(links, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "doc")
+    rooted = nodes.join(links, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "doc", "copies")
     smallest = rooted.groupBy("root").agg(F.min("doc").alias("component"))
-    of_node = rooted.join(smallest, "root").select("node", "component")
-    columns = ("doc", "text_hash", "n_grams")
+    of_node = rooted.join(smallest, "root").select("node", "component", "copies")
+    # Sets that make up a thousandth of all rows or more are a thousand at most: their rows need no shuffle.
+    often = F.col("copies") * 1000 >= known.count()
+    common, columns = F.broadcast(of_node.where(often).drop("copies")), ("doc", "text_hash", "n_grams")
     return (
-        known.where("node is not null").join(of_node, "node").select(*columns, "component")
+        known.join(common, "node").select(*columns, "component")
+        .unionByName(known.join(common, "node", "left_anti").join(of_node.where(~often), "node").select(*columns, "component"))
         .unionByName(known.where("node is null").select(*columns, F.col("doc").alias("component")))
     )
 
@@ -324,7 +329,7 @@ def _verified(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, n: int, n
         clusters.select(F.col("node").alias("short"), F.col("root").alias("cluster"))
         .unionByName(clusters.select(F.col("root").alias("short"), F.col("root").alias("cluster")).distinct())
         .join(nodes.withColumn("short", F.xxhash64("node")), "short")
-        .drop("short"),
+        .drop("short", "copies"),
         "members",
     )
     blocks = members.groupBy("cluster").agg(
