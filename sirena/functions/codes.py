@@ -68,11 +68,6 @@ def strict_int(col: Column | str) -> Column:
     return F.when(~c.contains("nan") & c.rlike(_ONLY_DIGITS), c.try_cast("bigint"))
 
 
-def is_decimal_number(col: Column | str) -> Column:
-    """True when the trimmed text is a plain decimal number."""
-    return F.trim(_c(col)).rlike(_DECIMAL_NUMBER)
-
-
 def lenient_int(col: Column | str) -> Column:
     """Decimal number truncated toward zero (``'10150.0'`` gives 10150).
 

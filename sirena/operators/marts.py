@@ -158,7 +158,8 @@ def all_marts(fact: DataFrame) -> DataFrame:
 
     One scan of the fact; ``grouping_id`` tells a subtotal's NULL from a
     NULL key, and groups with a NULL key are left out.  Keys are text,
-    numbers in plain decimal.  Two extra sets (``servicios`` per service and
+    numbers in plain decimal.  The fact is counted by all keys together before
+    the counts are expanded into the sets.  Two extra sets (``servicios`` per service and
     ``total``) carry what the metadata record needs.
     """
     f = F.col("Fecha")
@@ -174,8 +175,9 @@ def all_marts(fact: DataFrame) -> DataFrame:
     )
     names = ["y", "m", "wd", "prov", "ym", "canton", "serv", "parr"]
     sets = [[k for k in (k1, k2) if k] for _, k1, k2 in MART_KEYS] + [list(s) for _, s in _META_SETS]
-    grouped = keyed.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in names])
-    agg = grouped.agg(F.count(F.lit(1)).alias("Cantidad"), F.grouping_id().alias("_gid"))
+    counted = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
+    grouped = counted.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in names])
+    agg = grouped.agg(F.sum("n").alias("Cantidad"), F.grouping_id().alias("_gid"))
 
     def gid(keys: list[str]) -> int:
         # grouping_id bit i (from the left, most significant first) is 1 when

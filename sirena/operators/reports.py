@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirena.functions.dates import MONTH_ABBREVIATIONS, month_abbreviation, weekday_name
 from sirena.functions.formatting import period_label, place_label, thousands
+from sirena.operators.marts import parish_order
 from sirena.operators.ordering import numbered_head
 
 
@@ -106,11 +107,6 @@ def selected_province_series(series: DataFrame, provinces: Sequence[str]) -> Dat
     return series.where(F.col("provincia").isin(*chosen))
 
 
-def parish_order() -> list[Column]:
-    """Busiest first, then parish and province ascending."""
-    return [F.desc("Cantidad"), F.asc("Parroquia"), F.asc("provincia")]
-
-
 def top_parishes(parish_counts: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` busiest parishes with positions and a ``parish (province)`` label."""
     head = numbered_head(parish_counts, parish_order(), n)

@@ -315,12 +315,17 @@ def top_parishes(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The headline figures of the reporting page in one row."""
-    fact = _fact(spark, tables_dir)
-    ym = marts.count_by_year_month(fact)
+    """The headline figures of the reporting page in one row, from marts counted in one scan."""
+    path = f"{run_dir(spark, 'kpis')}/marts"
+    sinks.write_parquet(marts.all_marts(_fact(spark, tables_dir)), path)
+    counts = spark.read.parquet(path)
+    ym = marts.mart_table(counts, "ano_mes").withColumnsRenamed({"Año": "Ano"})
+    metadata = marts.metadata_from_marts(counts).select(
+        "*", F.array_min("anos").alias("primer_ano"), F.array_max("anos").alias("ultimo_ano")
+    )
     return reports.dashboard_kpis(
-        marts.dataset_metadata(fact),
-        reports.peak_weekday(marts.count_by_weekday(fact)),
+        metadata,
+        reports.peak_weekday(marts.mart_table(counts, "dia_semana")),
         reports.peak_and_trough_month(ym),
         reports.mean_monthly_count(ym),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sirena.operators import marts
+from sirena.operators import marts, reports
 from sirena.plans import geocode as geo
 from sirena.plans import jobs
 
@@ -33,7 +33,23 @@ def test_all_marts_scan_the_calls_once(spark, small_dir):
     assert plan.count("FileScan parquet") - plan.count("parish_catalog") - plan.count("export_files") >= 1
     scans_of_calls = [line for line in plan.splitlines() if "FileScan parquet" in line and "incident_calls" in line]
     assert len(scans_of_calls) == 1
-    assert "Expand" in plan
+    # Printed from the result down to the scan: the calls are counted below the expansion.
+    assert "HashAggregate" in plan[plan.index("Expand") :]
+
+
+def test_dashboard_figures_equal_those_of_the_fact(spark, small_dir):
+    fact = geo.fact(jobs._inputs(spark, small_dir))
+    by_month = marts.count_by_year_month(fact)
+    expected = reports.dashboard_kpis(
+        marts.dataset_metadata(fact),
+        reports.peak_weekday(marts.count_by_weekday(fact)),
+        reports.peak_and_trough_month(by_month),
+        reports.mean_monthly_count(by_month),
+    )
+    found = jobs.dashboard_kpis(spark, small_dir)
+    assert found.dtypes == expected.dtypes
+    assert found.collect() == expected.collect()
+    assert "incident_calls" not in _plan(found)  # nothing is counted again
 
 
 def test_marts_aggregate_before_the_shuffle(spark, small_dir):
