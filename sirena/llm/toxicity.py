@@ -166,33 +166,52 @@ class Scorer:
         return float(_sigmoid(slope * self.raw(text) + shift))
 
 
-def _calibrate(model: Model, rows: list[tuple[str, str | None, int]]) -> None:
-    """Fit the scale to log odds and a threshold per language on (text, language, toxic) not trained on."""
-    scorer = Scorer(model)
-    z, y = np.array([scorer.raw(t) for t, _, _ in rows]), np.array([label for _, _, label in rows], float)
-    slope, shift = 1.0, 0.0
+def _best_threshold(scores: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The threshold with the best F1 for so many toxic and clean texts at each score."""
+    levels, at = np.unique(np.concatenate((scores, [0.0, 1.0])), return_inverse=True)
+    hits, others = (np.bincount(at[:-2], n, len(levels))[::-1].cumsum()[::-1][1:] for n in (toxic, clean))
+    f1 = 2 * hits / (hits + others + toxic.sum())
+    best = int(f1.argmax())
+    return float((levels[best] + levels[best + 1]) / 2)
+
+
+def _calibrate(model: Model, rows: list[tuple[str | None, float, int, float]], labelled: dict[int, int]) -> None:
+    """Fit the scale to log odds and a threshold per language.
+
+    ``rows`` are (language, raw output, toxic, number) of texts not trained on.  They
+    are weighted so that either label has its share of all ``labelled`` texts.  A
+    language's own counts are joined by those of all languages, shrunk to ten toxic
+    texts, so that a few labels move its threshold only a little.
+    """
+    y, n = np.array([r[2] for r in rows], bool), np.array([r[3] for r in rows], float)
+    if not y.any() or y.all():
+        model.thresholds = {"": 0.5}
+        return
+    z = np.array([r[1] for r in rows], float)
+    for label in (0, 1):
+        n[y == label] *= labelled[label] / n[y == label].sum()
+
+    def loss(scale: np.ndarray) -> float:
+        return (n * np.logaddexp(0, np.where(y, -1, 1) * (scale[0] * z + scale[1]))).sum() + (scale[0] - 1) ** 2 / 2 + scale[1] ** 2 / 20
+
+    scale = np.array([1.0, 0.0])
     for _ in range(25):  # Newton steps, held near slope 1
-        p = _sigmoid(slope * z + shift)
-        weight = p * (1 - p) + 1e-6
-        gradient = np.array([((p - y) * z).sum() + (slope - 1), (p - y).sum() + 0.1 * shift])
+        p = _sigmoid(scale[0] * z + scale[1])
+        weight = n * (p * (1 - p) + 1e-6)
+        gradient = np.array([(n * (p - y) * z).sum() + scale[0] - 1, (n * (p - y)).sum() + 0.1 * scale[1]])
         hessian = np.array([[(weight * z * z).sum() + 1, (weight * z).sum()], [(weight * z).sum(), weight.sum() + 0.1]])
-        slope, shift = np.array([slope, shift]) - np.linalg.solve(hessian, gradient)
-    model.scale = (max(float(slope), 0.1), float(shift))
-    scores, languages = _sigmoid(model.scale[0] * z + model.scale[1]), np.array([lang or "" for _, lang, _ in rows])
-
-    def best(mine: np.ndarray) -> float:
-        """The threshold with the best F1; in the middle of equally good ones."""
-        levels = np.unique(np.concatenate((scores[mine], [0.0, 1.0])))
-        middles = (levels[1:] + levels[:-1]) / 2
-        hits = np.array([(y[mine][scores[mine] >= t]).sum() for t in middles])
-        f1 = 2 * hits / (np.array([(scores[mine] >= t).sum() for t in middles]) + y[mine].sum())
-        return float(middles[f1 == f1.max()].mean())
-
-    every = np.ones(len(y), bool)
-    model.thresholds = {"": best(every) if y.any() else 0.5}
-    for lang in {lang for _, lang, _ in rows if lang}:
-        if y[languages == lang].sum() >= 10:
-            model.thresholds[lang] = best(languages == lang)
+        step = np.linalg.solve(hessian, gradient)
+        while loss(scale - step) > loss(scale) and abs(step).max() > 1e-6:
+            step /= 2
+        scale = scale - step
+    model.scale = (max(float(scale[0]), 0.1), float(scale[1]))
+    scores, languages = _sigmoid(model.scale[0] * z + model.scale[1]), np.array([r[0] or "" for r in rows])
+    toxic, clean = n * y, n * ~y
+    model.thresholds = {"": _best_threshold(scores, toxic, clean)}
+    shrunk = min(1.0, 10 / toxic.sum())
+    for lang in set(languages.tolist()) - {""}:
+        weight = (languages == lang) + shrunk
+        model.thresholds[lang] = _best_threshold(scores, toxic * weight, clean * weight)
 
 
 def train_classifier(
@@ -204,37 +223,46 @@ def train_classifier(
     label_column: str = "toxic",
     language_column: str = "lang",
 ) -> Model | float:
-    """Train on at most ``examples`` labelled documents, those with the smallest hashes of their ids.
+    """Train on at most ``examples`` labelled documents, half of them toxic if there are so many.
 
-    A quarter of them calibrate scores and the thresholds by language.  Labels
-    without id or value are ignored, repeated ones count once.  Without 20
-    examples of either label there is no model, only the smoothed share of toxic ones.
+    Of either label those with the smallest hashes of their ids are taken; the base
+    rate is then set to that of all labels.  A quarter of the examples calibrate scores
+    and the thresholds by language.  Labels without id or value are ignored; a document
+    with several counts once, as toxic if any says so.  Without an example of either
+    label there is no model, only the smoothed share of toxic ones.
     """
-    chosen = (
+    known = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
-        .dropna()
-        .dropDuplicates(["id"])
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(examples)
+        .dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
+    )
+    labelled = {0: 0, 1: 0} | {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    if not labelled[0] or not labelled[1]:
+        return (labelled[1] + 0.1) / (labelled[0] + labelled[1] + 1)
+    clean, toxic = (
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(examples // 2) for label in (0, 1)
     )
     rows = (
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
-        .join(F.broadcast(chosen), "id")
+        .join(F.broadcast(clean.union(toxic)), "id")
         .orderBy(F.xxhash64("id", F.lit(1)), F.xxhash64("text"))
         .select("text", "lang", "toxic")
         .limit(examples)
         .collect()
     )
-    toxic = np.array([r.toxic for r in rows], np.float32)
-    if min(toxic.sum(), len(toxic) - toxic.sum()) < 20:
-        return float((toxic.sum() + 0.1) / (len(toxic) + 1))
-    n = 3 * len(rows) // 4
+    by_label = [[r for r in rows if r.toxic == label] for label in (0, 1)]
+    if not all(by_label):
+        return (labelled[1] + 0.1) / (labelled[0] + labelled[1] + 1)
+    trained = [r for mine in by_label for r in mine[: max(1, 3 * len(mine) // 4)]]
     texts = []
-    for text, _, _ in rows[:n]:
+    for text, _, _ in trained:
         distinct, at = np.unique(np.array(words(text) or [b""]), return_inverse=True)
         texts.append(hashed(distinct.tolist())[at])
-    model = _train(texts, toxic[:n])
-    _calibrate(model, [tuple(r) for r in rows[n:]])
+    label = np.array([r.toxic for r in trained], np.float32)
+    model = _train(texts, label)
+    model.base += float(np.log(labelled[1] / labelled[0]) - np.log(label.sum() / (1 - label).sum()))
+    raw = Scorer(model).raw
+    others = [r for mine in by_label for r in mine[max(1, 3 * len(mine) // 4) :]]
+    _calibrate(model, [(lang, raw(text), toxic, 1) for text, lang, toxic in others], labelled)
     return model
 
 
