@@ -4,21 +4,24 @@ A word's embedding is the sum of hashed embeddings of the word and of its first
 four and five bytes, so that unseen endings of a known stem are understood.
 Filters of several widths slide over a text's words; of each only its largest
 response anywhere in the text counts.  The model is trained with numpy on a
-bounded sample of labelled texts, and scores every text in full on the executors.
+bounded sample of labelled texts, and scores every text in full on the executors.  All
+other labelled texts calibrate its scores and the thresholds by language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 20, 8, 4, (1, 2, 3)
+#: Scores are counted in so many bins a unit of log odds.
+BINS = 16
 
 #: ASCII characters other than letters separate words.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -225,47 +228,74 @@ def train_classifier(
 ) -> Model | float:
     """Train on at most ``examples`` labelled documents, half of them toxic if there are so many.
 
-    Of either label those with the smallest hashes of their ids are taken; the base
-    rate is then set to that of all labels.  A quarter of the examples calibrate scores
-    and the thresholds by language.  Labels without id or value are ignored; a document
-    with several counts once, as toxic if any says so.  Without an example of either
-    label there is no model, only the smoothed share of toxic ones.
+    Of either label at most three quarters are trained on, those with the smallest
+    hashes of their ids.  All other labelled documents are scored on the executors, and
+    their counts by language and score give the scale and the thresholds.  Labels
+    without id or value are ignored; a document with several counts once, as toxic if
+    any says so.  Without an example of either label there is no model, only the
+    smoothed share of toxic ones.
     """
     known = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
         .dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     )
     labelled = {0: 0, 1: 0} | {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    constant = (labelled[1] + 0.1) / (labelled[0] + labelled[1] + 1)
     if not labelled[0] or not labelled[1]:
-        return (labelled[1] + 0.1) / (labelled[0] + labelled[1] + 1)
+        return constant
     clean, toxic = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(examples // 2) for label in (0, 1)
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id")
+        .limit(max(1, min(examples // 2, 3 * labelled[label] // 4)))
+        for label in (0, 1)
+    )
+    chosen = F.broadcast(clean.union(toxic))
+    named = docs.select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")
     )
     rows = (
-        docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
-        .join(F.broadcast(clean.union(toxic)), "id")
+        named.join(chosen, "id")
         .orderBy(F.xxhash64("id", F.lit(1)), F.xxhash64("text"))
-        .select("text", "lang", "toxic")
+        .select("text", "toxic")
         .limit(examples)
         .collect()
     )
-    by_label = [[r for r in rows if r.toxic == label] for label in (0, 1)]
-    if not all(by_label):
-        return (labelled[1] + 0.1) / (labelled[0] + labelled[1] + 1)
-    trained = [r for mine in by_label for r in mine[: max(1, 3 * len(mine) // 4)]]
+    label = np.array([r.toxic for r in rows], np.float32)
+    if not label.any() or label.all():
+        return constant
     texts = []
-    for text, _, _ in trained:
+    for text, _ in rows:
         distinct, at = np.unique(np.array(words(text) or [b""]), return_inverse=True)
         texts.append(hashed(distinct.tolist())[at])
-    label = np.array([r.toxic for r in trained], np.float32)
     model = _train(texts, label)
     model.base += float(np.log(labelled[1] / labelled[0]) - np.log(label.sum() / (1 - label).sum()))
-    raw = Scorer(model).raw
-    others = [r for mine in by_label for r in mine[max(1, 3 * len(mine) // 4) :]]
-    _calibrate(model, [(lang, raw(text), toxic, 1) for text, lang, toxic in others], labelled)
+    # Texts are scored before the join, so that only ids and scores are shuffled.
+    counts = (
+        named.select("id", "lang", F.round(_outputs(docs.sparkSession, model)("text") * BINS).alias("bin"))
+        .join(known.join(chosen, "id", "left_anti"), "id")
+        .groupBy("lang", "bin", "toxic").count()
+        .collect()
+    )
+    _calibrate(model, [(r.lang, r.bin / BINS, r.toxic, r["count"]) for r in counts], labelled)
     return model
 
 
+def _outputs(spark: SparkSession, model: Model | float, scaled: bool = False) -> Callable[[str], Column]:
+    """A function of a text column: the model's raw output, or the score if ``scaled``."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def outputs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        if isinstance(shared.value, Model):
+            scorer = Scorer(shared.value)
+            of = scorer.score if scaled else scorer.raw
+        else:
+            of = lambda _: shared.value
+        for texts in batches:
+            yield pa.array([of(t.as_py()) for t in texts], pa.float64())
+
+    return outputs
+
+
 def score_documents(
     docs: DataFrame,
     model: Model | float,
@@ -280,19 +310,10 @@ def score_documents(
     language.  A null or empty text is scored as one without words.  Rows are
     independent: ids, repeated rows and other columns play no part.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of = Scorer(shared.value).score if isinstance(shared.value, Model) else lambda _: shared.value
-        for texts in batches:
-            yield pa.array([of(t.as_py()) for t in texts], pa.float64())
-
+    score = _outputs(docs.sparkSession, model, scaled=True)
     thresholds = model.thresholds if isinstance(model, Model) else {"": 0.5}
-    threshold = F.lit(thresholds[""])
-    for lang, least in sorted(thresholds.items()):
-        if lang:
-            threshold = F.when(F.col("lang") == lang, least).otherwise(threshold)
+    by_language = F.create_map(*(F.lit(x) for pair in sorted(thresholds.items()) for x in pair))
+    threshold = F.coalesce(by_language[F.col("lang")], F.lit(thresholds[""]))
     return (
         docs.select(F.struct("*").alias("row"), F.col(language_column).alias("lang"), score(text_column).alias("score"))
         .select("row", "score", (F.col("score") >= threshold).alias("toxic"))
