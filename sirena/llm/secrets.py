@@ -3,8 +3,7 @@
 Three patterns find credentials of known forms.  Their matches are labelled
 examples from which a probabilistic automaton per form is inferred: a prefix tree
 of the examples, whose states are merged while their futures are statistically
-alike.  Every other run of credential characters that holds a digit is then
-scored: it is reported if an automaton finds its format about as likely as a real
+alike.  Every other run of twelve or more credential characters is then scored: it is reported if an automaton finds its format about as likely as a real
 credential's, and likelier than an automaton of ordinary runs does.
 """
 
@@ -25,8 +24,7 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-FROM_DIGIT = re.compile(rf"[0-9][{RUN}]*")
-_RUN_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
+LONG_RUN = re.compile(rf"[{RUN}]{{12,}}")
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "format")
@@ -43,20 +41,21 @@ def known_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def other_runs(text: str, known: list[tuple], min_length: int = 16) -> Iterator[tuple[int, int]]:
-    """Maximal runs of credential characters with a digit that touch no known span; a final dot is not part."""
-    at, i = 0, 0
+def other_runs(text: str, known: list[tuple]) -> Iterator[tuple[int, int, bool]]:
+    """Maximal runs of twelve or more credential characters that no known span covers; a final dot is not part.
+
+    The third value tells whether a known span lies in part of the run.
+    """
+    i = 0
     by_end = sorted((end, start) for start, _, end, _ in known)
-    for m in FROM_DIGIT.finditer(text):
-        start = m.start()
-        while start > at and text[start - 1] in _RUN_CHARACTERS:
-            start -= 1
-        at = m.end()
-        end = at - (len(m[0]) - len(m[0].rstrip(".")))
+    for m in LONG_RUN.finditer(text):
+        start, end = m.start(), m.start() + len(m[0].rstrip("."))
         while i < len(by_end) and by_end[i][0] <= start:
             i += 1
-        if end - start >= min_length and not any(s < end for _, s in by_end[i:]):
-            yield start, end
+        if end - start >= 12:
+            touching = [(s, e) for e, s in by_end[i:] if s < end] if i < len(by_end) else ()
+            if not any(s <= start and end <= e for s, e in touching):
+                yield start, end, bool(touching)
 
 
 def symbols(text: str) -> str:
@@ -183,7 +182,7 @@ def learn_formats(docs: DataFrame, text_column: str = "text", examples: int = 10
             known = known_spans(text)
             rows.append(
                 [{"kind": KINDS[k], "value": v} for _, k, _, v in known]
-                + [{"kind": "ordinary", "value": text[a:b]} for a, b in other_runs(text, known, 8)]
+                + [{"kind": "ordinary", "value": text[a:b]} for a, b, partly_known in other_runs(text, known) if not partly_known]
             )
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
@@ -217,7 +216,7 @@ def secret_spans(docs: DataFrame, formats: Formats) -> Column:
                 text = text.as_py() or ""
                 known = known_spans(text)
                 found = [(start, k, end) for start, k, end, _ in known]
-                found += [(a, 3, b) for a, b in other_runs(text, known) if accept(text[a : min(b, a + 256)])]
+                found += [(a, 3, b) for a, b, _ in other_runs(text, known) if accept(text[a : min(b, a + 256)])]
                 rows.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(found)])
             yield pa.array(rows, kind)
 
