@@ -26,6 +26,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LONG_RUN = re.compile(rf"[{RUN}]{{12,}}")
 
+#: Automata learn from so many first characters of an example.
+LEARNED = 256
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "format")
 SPANS = "array<struct<kind string, start int, end int>>"
@@ -68,25 +71,30 @@ _SYMBOLS |= {ord(c): "z" for c in "ghijklmnopqrstuvwxyz"} | {ord(c): "Z" for c i
 
 
 class Automaton:
-    """Deterministic probabilistic automaton inferred from examples."""
+    """Deterministic probabilistic automaton inferred from examples.
+
+    Of an example longer than ``LEARNED`` only the beginning is learned, and no end.
+    """
 
     N_SYMBOLS = 10  # four classes of characters, five signs and the end
 
     def __init__(self, examples: Iterable[str], risk: float = 0.05):
-        self.seen, self.ended, self.next = [0], [0], [{}]
+        self.seen, self.ended, self.next, self._flow = [0], [0], [{}], [{}]
         for example in examples:
             state = 0
-            for symbol in symbols(example):
+            for symbol in symbols(example[:LEARNED]):
                 self.seen[state] += 1
+                self._flow[state][symbol] = self._flow[state].get(symbol, 0) + 1
                 if (to := self.next[state].get(symbol)) is None:
                     to = self.next[state][symbol] = len(self.seen)
                     self.seen.append(0)
                     self.ended.append(0)
                     self.next.append({})
+                    self._flow.append({})
                 state = to
-            self.seen[state] += 1
-            self.ended[state] += 1
-        self._flow = [{s: self.seen[t] for s, t in to.items()} for to in self.next]
+            if len(example) <= LEARNED:
+                self.seen[state] += 1
+                self.ended[state] += 1
         self._margin = math.sqrt(0.5 * math.log(2 / risk))
         self._merge_states()
 
@@ -96,6 +104,8 @@ class Automaton:
         while pairs:
             a, b = pairs.pop()
             na, nb = self.seen[a], self.seen[b]
+            if not na or not nb:  # only cut examples lead here: nothing is known of what follows
+                continue
             bound = self._margin * (na**-0.5 + nb**-0.5)
             fa, fb = self._flow[a], self._flow[b]
             if abs(self.ended[a] / na - self.ended[b] / nb) > bound:
@@ -158,7 +168,7 @@ class Formats:
         learned = [Automaton(texts) for kind, texts in sorted(examples.items()) if kind != "ordinary" and len(texts) >= 20]
         kinds = [texts for kind, texts in sorted(examples.items()) if kind != "ordinary" and len(texts) >= 20]
         self.credentials = [
-            (a, sorted(map(a.score, texts))[len(texts) // 20]) for a, texts in zip(learned, kinds)
+            (a, sorted(a.score(text[:LEARNED]) for text in texts)[len(texts) // 20]) for a, texts in zip(learned, kinds)
         ]
         self.ordinary = Automaton(examples["ordinary"]) if examples.get("ordinary") else None
 
@@ -188,7 +198,7 @@ def learn_formats(docs: DataFrame, text_column: str = "text", examples: int = 10
 
     found = (
         docs.select(F.explode(found_in(text_column)).alias("found"))
-        .select("found.kind", F.substring("found.value", 1, 256).alias("value"))
+        .select("found.kind", F.substring("found.value", 1, LEARNED + 1).alias("value"))
         .distinct()
     )
     chosen: dict[str, list[str]] = {}
@@ -216,7 +226,7 @@ def secret_spans(docs: DataFrame, formats: Formats) -> Column:
                 text = text.as_py() or ""
                 known = known_spans(text)
                 found = [(start, k, end) for start, k, end, _ in known]
-                found += [(a, 3, b) for a, b, _ in other_runs(text, known) if accept(text[a : min(b, a + 256)])]
+                found += [(a, 3, b) for a, b, _ in other_runs(text, known) if accept(text[a:b])]
                 rows.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(found)])
             yield pa.array(rows, kind)
 
