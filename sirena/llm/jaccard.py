@@ -289,6 +289,7 @@ def similar_documents(
                  pa.array(keys, pa.list_(pa.int64())), pa.array(least, pa.list_(pa.int32()))],
                 ["doc", "text_hash", "node", "n_grams", "keys", "least"],
             )
+        _words.clear()  # the process lives on for other tasks
 
     schema = StructType(
         [*texts.schema.fields[:2], StructField("node", BinaryType()), StructField("n_grams", LongType()),
@@ -349,6 +350,7 @@ def _verified(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, n: int, n
             # Another row may share the id of the one that is wanted.
             if xxhash.xxh3_128_digest(grams.tobytes()) == node.as_py():
                 sets[node.as_py()] = grams
+        _words.clear()
         names = sorted(sets)
         roots = similar_sets([sets[k] for k in names], num, den) if names else []
         pairs = [(names[i], names[r]) for i, r in enumerate(roots) if i != r]

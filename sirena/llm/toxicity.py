@@ -45,6 +45,9 @@ def _sigmoid(z):
 
 @dataclass
 class Model:
+    """Trained embeddings with the hash rows they belong to, ascending; the last one stands for all other rows."""
+
+    rows: np.ndarray
     embeddings: np.ndarray
     filters: dict[int, np.ndarray]  # by width: (width, SIZE, FILTERS)
     biases: dict[int, np.ndarray]
@@ -56,6 +59,12 @@ class Model:
     def raw(self, pooled: np.ndarray) -> np.ndarray:
         return pooled @ self.output + self.base
 
+    def embed(self, rows: np.ndarray) -> np.ndarray:
+        """The sum of the embeddings of each word's rows; rows that no training text had add nothing."""
+        at = np.searchsorted(self.rows, rows)
+        at[self.rows.take(at, mode="clip") != rows] = len(self.rows)
+        return self.embeddings[at].sum(axis=1)
+
 
 def _train(texts: list[np.ndarray], toxic: np.ndarray, steps: int = 20_000, rate: float = 0.05) -> Model:
     """Stochastic gradient descent; ``texts`` hold the embedding rows of each word."""
@@ -70,12 +79,15 @@ def _train(texts: list[np.ndarray], toxic: np.ndarray, steps: int = 20_000, rate
         bad[distinct] += label
     prior = toxic.mean()
     embeddings[:, 0] = np.log((bad + 10 * prior) / (seen + 10) / prior)
+    used = np.unique(np.concatenate([rows.ravel() for rows in texts]))
+    embeddings = np.concatenate((embeddings[used], np.zeros((1, SIZE), np.float32)))
+    texts = [np.searchsorted(used, rows) for rows in texts]
     filters = {w: rng.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS}
     for kernel in filters.values():
         kernel[:, 0] += 0.3
     biases = {w: np.zeros(FILTERS, np.float32) for w in WIDTHS}
     output = np.full(FILTERS * len(WIDTHS), 0.2, np.float32)
-    model = Model(embeddings, filters, biases, output, float(np.log(prior / (1 - prior))))
+    model = Model(used, embeddings, filters, biases, output, float(np.log(prior / (1 - prior))))
     for epoch in range(min(10, max(3, steps // len(texts)))):
         step = rate / (1 + epoch)
         for i in rng.permutation(len(texts)):
@@ -121,7 +133,7 @@ class _Numbers(dict):
 class Scorer:
     """Applies a model to texts, with the filters' responses to each known word kept at hand."""
 
-    LIMIT = 1 << 18
+    LIMIT = 1 << 16
 
     def __init__(self, model: Model):
         self.model = model
@@ -138,7 +150,7 @@ class Scorer:
             grown = np.empty((max(total, 2 * len(self.responses)), self.kernel.shape[1]), np.float32)
             grown[: total - len(new)] = self.responses[: total - len(new)]
             self.responses = grown
-        self.responses[total - len(new) : total] = self.model.embeddings[hashed(new)].sum(axis=1) @ self.kernel
+        self.responses[total - len(new) : total] = self.model.embed(hashed(new)) @ self.kernel
         new.clear()
 
     def raw(self, text: str | None) -> float:
