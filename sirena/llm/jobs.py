@@ -15,6 +15,7 @@ from sirena.llm import (
     line_dedup,
     nearest,
     packing,
+    passages,
     quality,
     secrets,
     token_counts,
@@ -58,6 +59,12 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 13 words and more that an earlier one holds."""
+    kept = passages.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group under a Jaccard similarity of 0.9 of three-word sequences."""
     found = jaccard.similar_documents(read_table(spark, tables_dir, "documents"), n=3, num=90, den=100)
