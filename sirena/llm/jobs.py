@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sirena.llm import (
     byte_bpe,
+    collocations,
     jaccard,
     line_dedup,
     nearest,
@@ -65,6 +66,11 @@ def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def closest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose two or three words belong together most closely."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group under a Jaccard similarity of 0.9 of three-word sequences."""
     found = jaccard.similar_documents(read_table(spark, tables_dir, "documents"), n=3, num=90, den=100)

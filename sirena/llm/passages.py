@@ -13,78 +13,35 @@ windows with a quarter of the entries.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sirena.llm.sketch import WordHashes, count_min, sequences, together
 from sirena.llm.storage import stage
 
 #: Words of an anchor, or of the window if that is shorter.
 ANCHOR = 8
-#: Counters of a sketch row lie in segments of this size; a segment is merged by one task.
-SEGMENT = 1 << 16
-#: Most segments of a row, which keeps the merged sketch below 128 MB.  A fuller sketch suspects more windows.
-MOST_SEGMENTS = 1 << 13
-#: Texts are hashed together up to about so many bytes.
-TOGETHER = 1 << 22
-
-_BASE = 0x9E3779B97F4A7C15
-_MIX = np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-class _Hashes(dict):
-    """128-bit hash by word, emptied when full."""
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= 1 << 17:
-            self.clear()
-        value = xxhash.xxh3_128_digest(word)
-        if len(word) <= 64:
-            self[word] = value
-        return value
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _MIX
-    return x ^ (x >> np.uint64(29))
-
-
-@lru_cache(maxsize=2)
-def _powers(base: int, n: int) -> np.ndarray:
-    factors = np.full(n, base, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
-
-
-def _sequences(words: np.ndarray, n: int) -> np.ndarray:
-    """The hash of every sequence of ``n`` words, from prefix sums of a polynomial modulo 2**64."""
-    room = 1 << max(16, len(words).bit_length())
-    up, down = _powers(_BASE, room), _powers(pow(_BASE, -1, 1 << 64), room)
-    sums = np.append(np.uint64(0), np.cumsum(words * up[: len(words)], dtype=np.uint64))
-    return _mixed((sums[n:] - sums[:-n]) * down[: len(sums) - n])
-
 
 class Windows:
     """The windows of ``n`` words of some texts, numbered in their order."""
 
-    def __init__(self, texts: list[bytes | None], n: int, hashes: _Hashes):
+    def __init__(self, texts: list[bytes | None], n: int, hashes: WordHashes):
         self.n, self.words = n, [(t or b"").split() for t in texts]
         sizes = np.array([len(w) for w in self.words])
-        flat = np.frombuffer(b"".join([hashes[w] for words in self.words for w in words]), np.uint64).reshape(-1, 2)
+        flat = hashes.of([w for words in self.words for w in words])
         self.first, self.counts = np.cumsum(sizes) - sizes, np.maximum(sizes - n + 1, 0)
         #: The text of each window and the place of its first word among all words.
         self.text = np.repeat(np.arange(len(texts)), self.counts)
         self.at = np.arange(len(self.text)) + np.repeat(self.first - np.cumsum(self.counts) + self.counts, self.counts)
         if len(self.at):
-            self.keys = np.stack([_sequences(flat[:, i], n)[self.at] for i in (0, 1)], 1)
+            self.keys = np.stack([sequences(flat[:, i], n)[self.at] for i in (0, 1)], 1)
             width = min(ANCHOR, n)
-            grams = _sequences(flat[:, 0], width)
+            grams = sequences(flat[:, 0], width)
             least = grams[: len(flat) - n + 1].copy()
             for i in range(1, n - width + 1):
                 np.minimum(least, grams[i : i + len(least)], out=least)
@@ -99,73 +56,6 @@ class Windows:
         return self.anchors[new]
 
 
-def _cells(anchors: np.ndarray, width: int) -> np.ndarray:
-    """The counter of each anchor in either row of a sketch that is ``width`` wide."""
-    second = _mixed(anchors ^ np.uint64(_BASE)) % np.uint64(width) + np.uint64(width)
-    return np.stack([anchors % np.uint64(width), second]).astype(np.int64)
-
-
-def _together(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` whose last column holds about ``TOGETHER`` bytes, or one text."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < batch.num_rows:
-        before = ends[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(ends, before + TOGETHER, "right")))
-        yield batch.slice(at, end - at)
-        at = end
-
-
-def _repeated_anchors(texts: DataFrame, n: int, segments: int) -> bytes:
-    """One bit per counter of the merged sketch: whether it reached two."""
-    sparse = pa.schema([("segment", pa.int32()), ("once", pa.binary()), ("more", pa.binary())])
-    width = segments * SEGMENT
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held = _Hashes(), []
-
-        def counted() -> pa.RecordBatch:
-            cells, times = np.unique(np.concatenate([c.ravel() for c in held]), return_counts=True)
-            held.clear()
-            segment, place = cells // SEGMENT, (cells % SEGMENT).astype("<u2")
-            starts = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1]))) if len(cells) else []
-            parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(cells)])]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([segment[p.start] for p in parts], pa.int32())]
-                + [pa.array([place[p][(times[p] > 1) == more].tobytes() for p in parts], pa.binary()) for more in (False, True)],
-                schema=sparse,
-            )
-
-        for batch in batches:
-            for part in _together(batch):
-                held.append(_cells(Windows(part.column(0).to_pylist(), n, hashes).anchor_places(), width))
-                if sum(c.size for c in held) > 1 << 22:
-                    yield counted()
-        if held:
-            yield counted()
-
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SEGMENT, np.uint8)
-        for batch in batches:
-            for once, more in zip(batch["once"].to_pylist(), batch["more"].to_pylist()):
-                once = np.frombuffer(once, "<u2")
-                counts[once] = np.minimum(counts[once] + 1, 2)
-                counts[np.frombuffer(more, "<u2")] = 2
-        bits = np.packbits(counts == 2, bitorder="little").tobytes()
-        yield pa.RecordBatch.from_pydict({"segment": [key[0].as_py()], "bits": [bits]}, pa.schema([("segment", pa.int32()), ("bits", pa.binary())]))
-
-    merged = (
-        texts.select(F.col("text").cast("binary"))
-        .mapInArrow(count, "segment int, once binary, more binary")
-        .groupBy("segment")
-        .applyInArrow(merge, "segment int, bits binary")
-    )
-    whole = bytearray(2 * width // 8)
-    for segment, bits in merged.toLocalIterator():
-        whole[segment * SEGMENT // 8 : (segment + 1) * SEGMENT // 8] = bits
-    return bytes(whole)
-
-
 def drop_repeated_passages(
     docs: DataFrame, window: int = 13, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -180,23 +70,25 @@ def drop_repeated_passages(
     only has its white space changed.  Rows that share an id are one document, and so
     are all rows without an id, which comes before any other.  No rows give no rows.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    segments = min(MOST_SEGMENTS, 1 + size // 8 // SEGMENT)
-    sketch = spark.sparkContext.broadcast(_repeated_anchors(texts, window, segments))
-    width = segments * SEGMENT
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, None]]:
+        hashes = WordHashes()
+        for batch in batches:
+            for part in together(batch):
+                yield Windows(part.column(0).to_pylist(), window, hashes).anchor_places(), None
+
+    sketch = count_min(texts.select(F.col("text").cast("binary")), anchors, size // 8, least=2)
 
     def repeats(windows: Windows) -> np.ndarray:
-        bits = np.frombuffer(sketch.value, np.uint8)
-        cells = _cells(windows.anchors, width)
-        return np.flatnonzero(((bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).all(axis=0))
+        return np.flatnonzero(sketch.may_hold(windows.anchors))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Windows that may repeat, with the smallest id among the texts hashed together."""
-        hashes = _Hashes()
+        hashes = WordHashes()
         for batch in batches:
-            for part in _together(batch):
+            for part in together(batch):
                 windows = Windows(part.column(1).to_pylist(), window, hashes)
                 some = repeats(windows)
                 ids = part.column(0)
@@ -225,10 +117,10 @@ def drop_repeated_passages(
 
     @F.arrow_udf("text string, n_words long, n_removed long")
     def without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        hashes = _Hashes()
+        hashes = WordHashes()
         for texts, own in batches:
             kept, n_words, n_removed = [], [], []
-            for part in _together(pa.RecordBatch.from_arrays([own, texts], ["own", "text"])):
+            for part in together(pa.RecordBatch.from_arrays([own, texts], ["own", "text"])):
                 windows = Windows(part.column(1).to_pylist(), window, hashes)
                 some, own_keys = repeats(windows), part.column(0)
                 bounds = np.searchsorted(windows.text[some], np.arange(part.num_rows + 1))

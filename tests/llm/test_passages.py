@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sirena.llm import jobs, passages
+from sirena.llm import jobs, passages, sketch
 
 rng = random.Random(11)
 WORDS = ["".join(rng.choices("abcdeéo.", k=rng.randint(1, 7))) for _ in range(200)]
@@ -59,8 +59,8 @@ def test_no_documents_and_text_ids(spark):
 
 
 def test_a_full_sketch_loses_nothing(spark, monkeypatch):
-    monkeypatch.setattr(passages, "SEGMENT", 64)
-    monkeypatch.setattr(passages, "MOST_SEGMENTS", 1)
+    monkeypatch.setattr(sketch, "SEGMENT", 64)
+    monkeypatch.setattr(sketch, "MOST_SEGMENTS", 1)
     rows = [(i, text()) for i in range(60)]
     found = passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(((r.row.doc_id, r.n_words, r.n_removed, r.text) for r in found.collect()), key=str) == brute_force(rows, 13)
