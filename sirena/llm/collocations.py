@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,72 +21,63 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirena.llm.sketch import WordHashes, count_min, mixed, sequences, together
+from sirena.llm.sketch import Words, count_min, kept_texts, mixed, sequences, together
 from sirena.llm.storage import stage
 
 #: One word in so many begins a chunk.
 TRIGGER = 16
-#: Marks that end a piece of text, all written as a full stop; words hold none of them.
-_MARKS = b".,;:!?\n\x0b\x0c\r"
-_PLAIN = bytes.maketrans(_MARKS + bytes(range(65, 91)), b"." * len(_MARKS) + bytes(range(97, 123)))
-END, AHEAD = b".", b","
-
-
-class _Triggers(dict):
-    def __missing__(self, word: bytes) -> bool:
-        if len(self) >= 1 << 17:
-            self.clear()
-        self[word] = found = word != END and xxhash.xxh3_64_intdigest(word) % TRIGGER == 0
-        return found
-
-
-def chunks(text: bytes, most: int, triggers: dict[bytes, bool]) -> Iterator[bytes]:
-    """The chunks of ``text``: words and full stops, then after a comma the next ``most - 1`` words of the piece."""
-    tokens = text.translate(_PLAIN).replace(END, b" . ").split()
-    starts = [i for i, token in enumerate(tokens) if triggers[token] and i]
-    for a, b in pairwise([0, *starts, len(tokens)]):
-        ahead = tokens[b : b + most - 1] if tokens[b - 1 : b] != [END] else []
-        if END in ahead:
-            ahead = ahead[: ahead.index(END)]
-        yield b" ".join([*tokens[a:b], AHEAD, *ahead])
+#: Marks that end a piece of text, all read as a full stop, and A-Z in lower case.
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[list(b".,;:!?\n\x0b\x0c\r")] = ord(".")
+_PLAIN[65:91] += 32
+_APART = np.isin(np.arange(256), list(b" \t."))
+
+
+def _left(words: Words) -> np.ndarray:
+    """How many words there are from each to the end of its piece."""
+    marks = np.append(0, np.cumsum(words.data == ord(".")))
+    last = np.ones(len(words), bool)
+    last[:-1] = (marks[words.ends[:-1]] < marks[words.starts[1:]]) | (words.text[:-1] != words.text[1:])
+    stops, here = np.flatnonzero(last), np.arange(len(words))
+    return stops[np.searchsorted(stops, here)] + 1 - here
+
+
+def chunks(texts: pa.Array, most: int) -> Iterator[tuple[int, int, bytes]]:
+    """The chunks of ``texts``: number of the text, words that belong to the chunk, and those with up to ``most - 1`` after."""
+    words = Words(texts, _APART, _PLAIN)
+    if not len(words):
+        return
+    left = _left(words)
+    data, places = kept_texts(words, np.ones(len(words), bool), np.where(left == 1, ord("."), 32))
+    begins = words.hashes() % np.uint64(TRIGGER) == 0
+    begins[words.first[:-1][np.diff(words.first) > 0]] = True
+    start = np.flatnonzero(begins)
+    end = np.append(start[1:], len(words))
+    reach = end + np.minimum(most - 1, left[end - 1] - 1)
+    data = data.tobytes()
+    parts = zip(places[words.starts[start]].tolist(), places[words.ends[reach - 1]].tolist())
+    yield from zip(words.text[start].tolist(), (end - start).tolist(), (data[a:b] for a, b in parts))
 
 
 class Phrases:
-    """The phrases of 1 to ``most`` words that begin in some chunks, numbered by length, then place."""
-
-    def __init__(self, groups: list[str], weights: np.ndarray, texts: list[bytes], most: int, hashes: WordHashes):
-        split = [text.split() for text in texts]
-        self.tokens = [token for tokens in split for token in tokens]
-        chunk = np.repeat(np.arange(len(split)), [len(tokens) for tokens in split])
-        is_end = np.fromiter((t == END for t in self.tokens), bool, len(self.tokens))
-        is_ahead = np.fromiter((t == AHEAD for t in self.tokens), bool, len(self.tokens))
-        passed = np.cumsum(is_ahead)
-        own = passed == chunk  # the comma of its chunk is still to come
-        # Commas are left out, so that a phrase may go on behind one.
-        kept = np.flatnonzero(~is_ahead)
-        words, chunk, own, is_end = hashes.of(self.tokens)[kept, 0], chunk[kept], own[kept], is_end[kept]
-        stops = np.flatnonzero(is_end | np.append(chunk[1:] != chunk[:-1], True)[: len(kept)])
-        here = np.arange(len(kept))
-        stop = stops[np.searchsorted(stops, here)]
-        left = stop - here + ~is_end[stop]  # words from here to the end of the piece or chunk
-        of_group = {g: np.uint64(xxhash.xxh3_64_intdigest(g)) for g in set(groups)}
-        salt = np.array([of_group[g] for g in groups], np.uint64)
-        self.n_words = np.bincount(chunk[own & ~is_end], minlength=len(split))
-        keys, places, sizes = [], [], []
-        for n in range(1, most + 1):
-            at = np.flatnonzero(own & (left >= n))
-            if len(at):
-                keys.append(mixed(sequences(words, n)[at] + salt[chunk[at]] + np.uint64(n)))
-                places.append(at)
-                sizes.append(np.full(len(at), n))
-        none = np.empty(0, np.int64)
-        self.keys = np.concatenate(keys) if keys else none.astype(np.uint64)
-        self.place, self.size = (np.concatenate(x) if x else none for x in (places, sizes))
-        self.chunk, self._kept = chunk[self.place] if len(self.place) else none, kept
+    """The phrases of 1 to ``most`` words that begin in the first ``own`` words of some chunks, with their counts."""
+
+    def __init__(self, groups: list[str], own: np.ndarray, weights: np.ndarray, texts: pa.Array, most: int):
+        self.words = words = Words(texts, _APART)
+        left, hashes = _left(words), words.hashes()
+        begins = np.arange(len(words)) - words.first[words.text] < own[words.text]
+        of_group = {g: xxhash.xxh3_64_intdigest(g) for g in set(groups)}
+        salt = np.array([of_group[g] for g in groups], np.uint64)[words.text]
+        at = [np.flatnonzero(begins & (left >= n)) for n in range(1, most + 1)]
+        keys = [mixed(sequences(hashes, n + 1)[i] + salt[i]) + np.uint64(n) for n, i in enumerate(at) if len(i)]
+        self.keys = np.concatenate(keys or [np.empty(0, np.uint64)])
+        self.at, self.size = np.concatenate(at), np.repeat(np.arange(1, most + 1), [len(i) for i in at])
+        self.chunk = words.text[self.at]
         self.weight = weights[self.chunk]
 
     def text(self, i: int) -> bytes:
-        return b" ".join([self.tokens[k] for k in self._kept[self.place[i] : self.place[i] + self.size[i]]])
+        at = self.at[i]
+        return self.words.data[self.words.starts[at] : self.words.ends[at + self.size[i] - 1]].tobytes()
 
 
 def phrase_counts(docs: DataFrame, most: int, least: int, group_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
@@ -98,60 +88,59 @@ def phrase_counts(docs: DataFrame, most: int, least: int, group_column: str, tex
     groups = docs.select(F.coalesce(F.col(group_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).cast("binary").alias("text"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        triggers, seen = _Triggers(), Counter()
+        seen: Counter[tuple[str, int, bytes]] = Counter()
 
         def counted() -> pa.RecordBatch:
-            langs, texts = zip(*seen) if seen else ((), ())
-            columns = [pa.array(langs, pa.string()), pa.array(list(seen.values()), pa.int64()), pa.array(texts, pa.binary())]
+            langs, own, texts = zip(*seen) if seen else ((), (), ())
+            columns = [pa.array(langs, pa.string()), pa.array(own, pa.int32()), pa.array(list(seen.values()), pa.int64()), pa.array(texts, pa.binary())]
             seen.clear()
-            return pa.RecordBatch.from_arrays(columns, ["lang", "n", "chunk"])
+            return pa.RecordBatch.from_arrays(columns, ["lang", "own", "n", "chunk"])
 
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if text.is_valid:
-                    seen.update((lang, chunk) for chunk in chunks(text.as_py(), most, triggers))
-                if len(seen) > 1 << 16:
+            for part in together(batch):
+                langs = part.column(0).to_pylist()
+                seen.update((langs[text], own, chunk) for text, own, chunk in chunks(part.column(1), most))
+                if len(seen) > 1 << 17:
                     yield counted()
         yield counted()
 
     dictionary = stage(
-        groups.mapInArrow(parse, "lang string, n long, chunk binary")
-        .groupBy("lang", "chunk").agg(F.sum("n").alias("n")).select("lang", "n", "chunk"),
+        groups.mapInArrow(parse, "lang string, own int, n long, chunk binary")
+        .groupBy("lang", "own", "chunk").agg(F.sum("n").alias("n")).select("lang", "own", "n", "chunk"),
         "chunks",
     )
 
-    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
-        hashes = WordHashes()
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Phrases]]:
         for batch in batches:
             for part in together(batch):
-                yield Phrases(part.column(0).to_pylist(), part.column(1).to_numpy(), part.column(2).to_pylist(), most, hashes)
+                langs, own, n, texts = part.columns
+                yield langs.to_pylist(), Phrases(langs.to_pylist(), own.to_numpy(), n.to_numpy(), texts, most)
+
+    def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, found in phrases(batches):
+            yield found.keys, found.weight
 
     size = dictionary.agg(F.sum(F.octet_length("chunk"))).first()[0] or 0
-    sketch = count_min(dictionary, lambda batches: ((p.keys, p.weight) for p in phrases(batches)), size // 6, min(least, 255))
+    sketch = count_min(dictionary, weighted, size // 6, min(least, 255))
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Phrases that may be frequent with their counts; a row of size 0 has the words of a chunk's group."""
-
-        hashes = WordHashes()
-        for batch in batches:
-            for part in together(batch):
-                langs, weights = part.column(0).to_pylist(), part.column(1).to_numpy()
-                found = Phrases(langs, weights, part.column(2).to_pylist(), most, hashes)
-                some = np.flatnonzero(sketch.may_hold(found.keys))
-                _, first, which = np.unique(found.keys[some], return_index=True, return_inverse=True)
-                counts = np.zeros(len(first), np.int64)
-                np.add.at(counts, which, found.weight[some])
-                first = some[first]
-                totals: Counter[str] = Counter()
-                for lang, n in zip(langs, (found.n_words * weights).tolist()):
-                    totals[lang] += n
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([langs[c] for c in found.chunk[first]] + list(totals), pa.string()),
-                     pa.array([found.text(i) for i in first] + [b""] * len(totals), pa.binary()).cast(pa.string()),
-                     pa.array(found.size[first].tolist() + [0] * len(totals), pa.int32()),
-                     pa.array(counts.tolist() + list(totals.values()), pa.int64())],
-                    ["lang", "phrase", "size", "f"],
-                )
+        """Phrases that may be frequent with their counts, and as size 0 the words of each group."""
+        for langs, found in phrases(batches):
+            some = np.flatnonzero(sketch.may_hold(found.keys))
+            _, first, which = np.unique(found.keys[some], return_index=True, return_inverse=True)
+            counts = np.bincount(which, found.weight[some], len(first)).astype(np.int64)
+            first = some[first]
+            totals: Counter[str] = Counter()
+            single = found.size == 1
+            for chunk, n in enumerate(np.bincount(found.chunk[single], found.weight[single], len(langs)).astype(np.int64).tolist()):
+                totals[langs[chunk]] += n
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([langs[c] for c in found.chunk[first].tolist()] + list(totals), pa.string()),
+                 pa.array([found.text(i) for i in first.tolist()] + [b""] * len(totals), pa.binary()).cast(pa.string()),
+                 pa.array(found.size[first].tolist() + [0] * len(totals), pa.int32()),
+                 pa.array(counts.tolist() + list(totals.values()), pa.int64())],
+                ["lang", "phrase", "size", "f"],
+            )
 
     counts = stage(
         dictionary.mapInArrow(frequent, "lang string, phrase string, size int, f long")

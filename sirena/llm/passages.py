@@ -21,33 +21,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sirena.llm.sketch import WordHashes, count_min, sequences, together
+from sirena.llm.sketch import Words, count_min, kept_texts, mixed, sequences, together
 from sirena.llm.storage import stage
 
 #: Words of an anchor, or of the window if that is shorter.
 ANCHOR = 8
 
+#: ASCII white space separates words.
+WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
+
+
 class Windows:
-    """The windows of ``n`` words of some texts, numbered in their order."""
-
-    def __init__(self, texts: list[bytes | None], n: int, hashes: WordHashes):
-        self.n, self.words = n, [(t or b"").split() for t in texts]
-        sizes = np.array([len(w) for w in self.words])
-        flat = hashes.of([w for words in self.words for w in words])
-        self.first, self.counts = np.cumsum(sizes) - sizes, np.maximum(sizes - n + 1, 0)
-        #: The text of each window and the place of its first word among all words.
-        self.text = np.repeat(np.arange(len(texts)), self.counts)
-        self.at = np.arange(len(self.text)) + np.repeat(self.first - np.cumsum(self.counts) + self.counts, self.counts)
-        if len(self.at):
-            self.keys = np.stack([sequences(flat[:, i], n)[self.at] for i in (0, 1)], 1)
-            width = min(ANCHOR, n)
-            grams = sequences(flat[:, 0], width)
-            least = grams[: len(flat) - n + 1].copy()
-            for i in range(1, n - width + 1):
-                np.minimum(least, grams[i : i + len(least)], out=least)
-            self.anchors = least[self.at]
-        else:
-            self.keys, self.anchors = np.empty((0, 2), np.uint64), np.empty(0, np.uint64)
+    """The windows of ``n`` words of some texts: for each the number ``at`` of its first word, its text, key and anchor."""
+
+    def __init__(self, texts: pa.Array, n: int):
+        self.words = words = Words(texts, WHITE)
+        hashes = words.hashes()
+        count = max(len(words) - n + 1, 0)
+        self.at = np.flatnonzero(words.text[:count] == words.text[n - 1 :])
+        self.text = words.text[self.at]
+        self._hashes, self._n = hashes, n
+        width = min(ANCHOR, n)
+        grams = sequences(hashes, width) if count else hashes
+        least = grams[:count].copy()
+        for i in range(1, n - width + 1):
+            np.minimum(least, grams[i : i + count], out=least)
+        self.anchors = least[self.at]
+
+    def keys(self, some: np.ndarray) -> np.ndarray:
+        """128 bits for each of ``some`` windows."""
+        if not len(some):
+            return np.empty((0, 2), np.int64)
+        other = mixed(self._hashes + np.uint64(1))
+        return np.stack([sequences(h, self._n)[self.at[some]] for h in (self._hashes, other)], 1).view(np.int64)
 
     def anchor_places(self) -> np.ndarray:
         """Anchors, each once for the neighbouring windows that share it, but anew in every text."""
@@ -74,10 +80,9 @@ def drop_repeated_passages(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, None]]:
-        hashes = WordHashes()
         for batch in batches:
             for part in together(batch):
-                yield Windows(part.column(0).to_pylist(), window, hashes).anchor_places(), None
+                yield Windows(part.column(0), window).anchor_places(), None
 
     sketch = count_min(texts.select(F.col("text").cast("binary")), anchors, size // 8, least=2)
 
@@ -86,19 +91,18 @@ def drop_repeated_passages(
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Windows that may repeat, with the smallest id among the texts hashed together."""
-        hashes = WordHashes()
         for batch in batches:
             for part in together(batch):
-                windows = Windows(part.column(1).to_pylist(), window, hashes)
+                windows = Windows(part.column(1), window)
                 some = repeats(windows)
                 ids = part.column(0)
                 order = pc.rank(ids, null_placement="at_start").to_numpy()[windows.text[some]]
-                keys = windows.keys[some]
+                keys = windows.keys(some)
                 by_key = np.lexsort((order, keys[:, 1], keys[:, 0]))
                 keys = keys[by_key]
                 first = np.ones(len(keys), bool)
                 first[1:] = (keys[1:] != keys[:-1]).any(axis=1)
-                keys = keys[first].view(np.int64)
+                keys = keys[first]
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(windows.text[some[by_key[first]]])), pa.array(keys[:, 0]), pa.array(keys[:, 1])],
                     ["doc", "key", "rest"],
@@ -117,31 +121,28 @@ def drop_repeated_passages(
 
     @F.arrow_udf("text string, n_words long, n_removed long")
     def without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        hashes = WordHashes()
+        done: list[pa.Array] = []
         for texts, own in batches:
-            kept, n_words, n_removed = [], [], []
-            for part in together(pa.RecordBatch.from_arrays([own, texts], ["own", "text"])):
-                windows = Windows(part.column(1).to_pylist(), window, hashes)
-                some, own_keys = repeats(windows), part.column(0)
-                bounds = np.searchsorted(windows.text[some], np.arange(part.num_rows + 1))
-                for i, words in enumerate(windows.words):
-                    mine = some[bounds[i] : bounds[i + 1]]
-                    if len(mine) and own_keys[i].is_valid:
-                        first = own_keys[i].values.to_numpy()
-                        mine = mine[~np.isin(windows.keys[mine, 0].view(np.int64), first)]
-                    n_words.append(len(words))
-                    if len(mine):
-                        edges = np.zeros(len(words) + 1, np.int64)
-                        start = windows.at[mine] - windows.first[i]
-                        np.add.at(edges, start, 1)
-                        np.subtract.at(edges, start + window, 1)
-                        words = [w for w, covered in zip(words, np.cumsum(edges).tolist()) if not covered]
-                    n_removed.append(n_words[-1] - len(words))
-                    kept.append(b" ".join(words))
-            yield pa.StructArray.from_arrays(
-                [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
-                ["text", "n_words", "n_removed"],
-            )
+            batch = pa.RecordBatch.from_arrays([own, texts], ["own", "text"])
+            for part in [*together(batch)] or [batch]:
+                windows = Windows(part.column(1), window)
+                some, words = repeats(windows), windows.words
+                lists = pc.fill_null(pc.list_value_length(part.column(0)), 0).to_numpy(zero_copy_only=False)
+                # Keys are told apart by text, so that only its own first windows count.
+                salt = mixed(np.arange(len(lists), dtype=np.uint64)).view(np.int64)
+                first = part.column(0).flatten().to_numpy() ^ np.repeat(salt, lists)
+                lost = windows.at[some[~np.isin(windows.keys(some)[:, 0] ^ salt[windows.text[some]], first)]]
+                edges = np.zeros(len(words) + 1, np.int32)
+                edges[lost] += 1
+                edges[lost + window] -= 1
+                kept = np.cumsum(edges[:-1]) == 0
+                data, places = kept_texts(words, kept)
+                n_words = np.diff(words.first)
+                n_kept = np.diff(np.append(0, np.cumsum(kept))[words.first])
+                cut = pa.Array.from_buffers(pa.string(), len(n_words), [None, pa.py_buffer(places[words.bounds].astype(np.int32)), pa.py_buffer(data)])
+                done.append(pa.StructArray.from_arrays([cut, pa.array(n_words), pa.array(n_words - n_kept)], ["text", "n_words", "n_removed"]))
+            yield pa.concat_arrays(done)
+            done.clear()
 
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     return (

@@ -1,4 +1,4 @@
-"""Hashes of word sequences, and count-min sketches that tell which of them may be frequent.
+"""Words of many texts as arrays, and count-min sketches that tell which of their sequences may be frequent.
 
 Every partition counts the keys it sees in sparse counters; the counters of one
 segment are merged by one task.  A merged counter is never below the count of any key
@@ -22,28 +22,12 @@ SEGMENT = 1 << 16
 #: Most segments of a row: the bits sent to every task stay below 128 MB.  A fuller sketch calls more keys frequent.
 MOST_SEGMENTS = 1 << 13
 #: Texts are hashed together up to about so many bytes.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-class WordHashes(dict):
-    """128-bit hash by word, emptied when full."""
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= 1 << 17:
-            self.clear()
-        value = xxhash.xxh3_128_digest(word)
-        if len(word) <= 64:
-            self[word] = value
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        """Two numbers of 64 bits per word."""
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint64).reshape(-1, 2)
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * _MIX
     return x ^ (x >> np.uint64(29))
@@ -56,12 +40,77 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def sequences(words: np.ndarray, n: int) -> np.ndarray:
-    """The hash of every sequence of ``n`` words, from prefix sums of a polynomial modulo 2**64."""
-    room = 1 << max(16, len(words).bit_length())
+def _hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each range of ``values``, from prefix sums of a polynomial modulo 2**64."""
+    room = 1 << max(16, len(values).bit_length())
     up, down = _powers(_BASE, room), _powers(pow(_BASE, -1, 1 << 64), room)
-    sums = np.append(np.uint64(0), np.cumsum(words * up[: len(words)], dtype=np.uint64))
-    return mixed((sums[n:] - sums[:-n]) * down[: len(sums) - n])
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[: len(values)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
+class Words:
+    """All words of ``texts`` (an array of bytes): the parts between the byte values that ``separators`` marks.
+
+    ``starts`` and ``ends`` are places in ``data``, ``text`` is the number of a word's text,
+    ``first`` the number of the first word of each text, with one more at the end.
+    """
+
+    def __init__(self, texts: pa.Array, separators: np.ndarray, plain: np.ndarray | None = None):
+        kind = np.int64 if pa.types.is_large_binary(texts.type) else np.int32
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, kind)[texts.offset : texts.offset + len(texts) + 1] if offsets else np.zeros(1, kind)
+        self.data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+        if plain is not None:
+            self.data = plain[self.data]
+        self.bounds = (offsets - offsets[0]).astype(np.int64)
+        inside = np.append(~separators[self.data], False)
+        # A word also begins at the start of a text and ends at its end.
+        edge = inside[1:] != inside[:-1]
+        starts, ends = inside[:-1].copy(), inside[:-1].copy()
+        starts[1:] &= edge[:-1]
+        ends &= edge
+        cuts = self.bounds[(self.bounds > 0) & (self.bounds < len(self.data))]
+        starts[cuts] = inside[cuts]
+        ends[cuts - 1] = inside[cuts - 1]
+        self.starts, self.ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+        self.first = np.searchsorted(self.starts, self.bounds)
+        self.text = np.repeat(np.arange(len(texts)), np.diff(self.first))
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def hashes(self) -> np.ndarray:
+        out = np.empty(len(self), np.uint64)
+        for i in range(0, len(self), 1 << 17):
+            starts, ends = self.starts[i : i + (1 << 17)], self.ends[i : i + (1 << 17)]
+            part = self.data[starts[0] : ends[-1]].astype(np.uint64) + np.uint64(1)
+            out[i : i + (1 << 17)] = _hashes(part, starts - starts[0], ends - starts[0])
+        for i in np.flatnonzero(self.ends - self.starts > 512):  # long inputs can be made to collide
+            out[i] = xxhash.xxh3_64_intdigest(self.data[self.starts[i] : self.ends[i]].tobytes())
+        return out
+
+
+def sequences(words: np.ndarray, n: int) -> np.ndarray:
+    """The hash of every sequence of ``n`` words, given the hashes of words."""
+    starts = np.arange(len(words) - n + 1)
+    return _hashes(words, starts, starts + n)
+
+
+def kept_texts(words: Words, kept: np.ndarray, between: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of ``words`` with only the words ``kept``: their bytes, and the new place of every old one.
+
+    Words are joined by a space, or by the byte that ``between`` has for the earlier one.
+    """
+    some = np.flatnonzero(kept)
+    change = np.zeros(len(words.data) + 1, np.int8)
+    change[words.starts[some]] += 1
+    change[words.ends[some]] -= 1
+    held, data = np.cumsum(change[:-1], dtype=np.int8).astype(bool), words.data.copy()
+    inner = some[:-1][words.text[some[1:]] == words.text[some[:-1]]]  # the last word kept of a text has nothing behind it
+    held[words.ends[inner]] = True
+    data[words.ends[inner]] = 32 if between is None else between[inner]
+    return data[held], np.append(0, np.cumsum(held))
 
 
 def together(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

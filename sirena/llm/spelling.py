@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,7 +114,7 @@ def _near_in_group(group: pa.Table) -> pa.Table:
     """Words one edit apart among those that share a half; ``own`` words are as long as the index, others one shorter."""
     by_suffix, length = group["by_suffix"][0].as_py(), group["length"][0].as_py()
     half = (length - 1) // 2
-    own, shorter = (group.filter(pa.compute.equal(group["own"], own)).select(["word", "n"]) for own in (True, False))
+    own, shorter = (group.filter(pc.equal(group["own"], own)).select(["word", "n"]) for own in (True, False))
     schema = pa.schema([("word", pa.string()), ("near", pa.string()), ("near_n", pa.int64())])
     if not len(own):
         return schema.empty_table()

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from sirena.llm import collocations, jobs
@@ -61,11 +62,12 @@ def test_equals_brute_force(spark, most, top):
 
 
 def test_chunks_hold_every_word_once():
-    text = ". ".join(sentence() for _ in range(200)).encode()
-    parts = list(collocations.chunks(text, 3, collocations._Triggers()))
+    texts = [". ".join(sentence() for _ in range(100)) for _ in range(3)]
+    parts = list(collocations.chunks(pa.array([t.encode() for t in texts]), 3))
     assert len(parts) > 10
-    own = [word for part in parts for word in part.split(b" , ")[0].removesuffix(b" ,").split() if word != b"."]
-    assert own == text.lower().replace(b".", b" ").split()
+    for number, text in enumerate(texts):
+        own = [word for i, n, chunk in parts if i == number for word in re.split(b"[ .]", chunk)[:n]]
+        assert own == text.encode().lower().replace(b".", b" ").split()
 
 
 def test_no_documents_and_job(spark, odd_dir):
