@@ -204,8 +204,11 @@ def collocations(
     scored = scored.join(around, ["lang", "phrase"], "left").where(
         F.coalesce(100 * F.col("longer") < inside * F.col("a"), F.lit(True))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = scored.select("*", F.row_number().over(order).alias("rank")).where(F.col("rank") <= top)
+    # First within parts of a language, so that no task sorts all its phrases.
+    ranked = scored.withColumn("part", F.pmod(F.hash("phrase"), F.lit(64)))
+    for groups in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.join(F.broadcast(totals), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )

@@ -82,10 +82,10 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         out = np.empty(len(self), np.uint64)
-        for i in range(0, len(self), 1 << 17):
-            starts, ends = self.starts[i : i + (1 << 17)], self.ends[i : i + (1 << 17)]
+        for i in range(0, len(self), 1 << 13):
+            starts, ends = self.starts[i : i + (1 << 13)], self.ends[i : i + (1 << 13)]
             part = self.data[starts[0] : ends[-1]].astype(np.uint64) + np.uint64(1)
-            out[i : i + (1 << 17)] = _hashes(part, starts - starts[0], ends - starts[0])
+            out[i : i + (1 << 13)] = _hashes(part, starts - starts[0], ends - starts[0])
         for i in np.flatnonzero(self.ends - self.starts > 512):  # long inputs can be made to collide
             out[i] = xxhash.xxh3_64_intdigest(self.data[self.starts[i] : self.ends[i]].tobytes())
         return out
