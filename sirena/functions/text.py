@@ -26,9 +26,6 @@ PROVINCE_SENTINELS = ("0", "zona no delimitada")
 # spelled out when accents are removed.
 LIGATURES = (("ß", "ss"), ("æ", "ae"), ("œ", "oe"))
 
-# Latin blocks scanned to build the accent table: Latin-1 Supplement,
-# Latin Extended-A/B and Latin Extended Additional.
-_LATIN_RANGES = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
 # Combining Diacritical Marks, dropped from decomposed text.
 _COMBINING_RANGE = (0x0300, 0x036F)
 
@@ -43,17 +40,14 @@ def whitespace_chars() -> str:
 def accent_table() -> tuple[str, str]:
     """Return ``(accented, plain)`` strings for ``F.translate``.
 
-    Built by rule from the Unicode decomposition of every Latin letter: a
+    Built by rule from the Unicode decomposition of every letter of any script: a
     letter whose canonical decomposition is one base letter plus combining
     marks maps to that base letter.
     """
     src, dst = [], []
-    for lo, hi in _LATIN_RANGES:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = "".join(
-                c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c)
-            )
+    for ch in map(chr, range(0x00C0, 0x10000)):
+        if ch.isalpha():
+            base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
             if len(base) == 1 and base != ch:
                 src.append(ch)
                 dst.append(base)
@@ -84,28 +78,6 @@ def _collapse_spaces(c: Column) -> Column:
     return F.trim(F.when(c.contains("  "), F.regexp_replace(c, " {2,}", " ")).otherwise(c))
 
 
-def collapse_whitespace(col: Column | str) -> Column:
-    """Replace every run of Unicode white space by one space, then trim."""
-    c = F.col(col) if isinstance(col, str) else col
-    ws = whitespace_chars().replace(" ", "")
-    return _collapse_spaces(F.translate(c, ws, " " * len(ws)))
-
-
-def strip_accents(col: Column | str) -> Column:
-    """Remove accents and other combining marks from Latin text.
-
-    Precomposed letters go through a translate table, combining marks are
-    deleted, and ``ß``, ``æ`` and ``œ`` are spelled out.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    accented, plain = accent_table()
-    marks = "".join(chr(cp) for cp in range(_COMBINING_RANGE[0], _COMBINING_RANGE[1] + 1))
-    c = F.translate(c, accented + marks, plain)
-    for letter, spelled in LIGATURES:
-        c = F.replace(c, F.lit(letter), F.lit(spelled))
-    return c
-
-
 def norm(col: Column | str) -> Column:
     """Normalize a place or service name for matching and grouping.
 

@@ -32,7 +32,7 @@ RAW_COLUMNS = tables.EXPORT_NAMES
 RAW_WITH_SOURCE = RAW_COLUMNS + ("source_file",)
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> geo.Inputs:
+def read_inputs(spark: SparkSession, tables_dir: str) -> geo.Inputs:
     return geo.Inputs(
         calls=tables.raw_calls(spark, tables_dir),
         listing=tables.export_files(spark, tables_dir),
@@ -41,7 +41,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> geo.Inputs:
 
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.fact(_inputs(spark, tables_dir))
+    return geo.fact(read_inputs(spark, tables_dir))
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def codes_not_in_catalog(spark: SparkSession, tables_dir: str, edition: int | No
 
 def geocoded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The geocoded rows of every accepted export, as a plan (nothing written)."""
-    return geo.geocode(_inputs(spark, tables_dir))
+    return geo.geocode(read_inputs(spark, tables_dir))
 
 
 def fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def geocode_single_file(
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of accepted files that do not reach the fact, with the reason."""
-    return geo.rejected_rows(replace(_inputs(spark, tables_dir), calls=tables.incident_calls(spark, tables_dir)))
+    return geo.rejected_rows(replace(read_inputs(spark, tables_dir), calls=tables.incident_calls(spark, tables_dir)))
 
 
 def monthly_province_counts_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,7 +358,7 @@ def match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coverage_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match coverage per accepted file, empty files included."""
-    inputs = _inputs(spark, tables_dir)
+    inputs = read_inputs(spark, tables_dir)
     return quality.coverage_by_file(geo.geocode(inputs), geo.coverage_inputs(inputs))
 
 

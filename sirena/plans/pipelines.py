@@ -20,7 +20,7 @@ from sirena.functions.formatting import percent
 from sirena.operators import marts, quality, reports, search
 from sirena.operators.consolidate import union_common_columns
 from sirena.plans import geocode as geo
-from sirena.plans.jobs import _inputs
+from sirena.plans.jobs import read_inputs
 from sirena.plans.jobs import geocode_single_file as single_file_rows
 from sirena.session import run_dir
 from sirena.sources import exports, sinks, tables
@@ -75,7 +75,7 @@ def run_geocode(spark: SparkSession, inputs: geo.Inputs, root: str) -> GeocodeRu
 
 def geocode_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geocode all accepted exports; returns the written geocoded table."""
-    run = run_geocode(spark, _inputs(spark, tables_dir), run_dir(spark, "geocode"))
+    run = run_geocode(spark, read_inputs(spark, tables_dir), run_dir(spark, "geocode"))
     return geo.read_geocoded(spark, run.table)
 
 
@@ -141,7 +141,7 @@ def consolidate_year(spark: SparkSession, tables_dir: str, year: int | None = No
     Only files of that year are geocoded.
     """
     root = run_dir(spark, "consolidate-year")
-    inputs = _inputs(spark, tables_dir)
+    inputs = read_inputs(spark, tables_dir)
     if year is None:
         year = exports.accepted_files(inputs.listing, inputs.catalog).agg(F.min("catalog_year")).first()[0]
         if year is None:
@@ -175,7 +175,7 @@ def consolidate_all(spark: SparkSession, yearly: dict[int, DataFrame], path: str
 def consolidate_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geocode, consolidate every year, then stack the years on shared columns."""
     root = run_dir(spark, "consolidate-all")
-    run = run_geocode(spark, _inputs(spark, tables_dir), f"{root}/geocode")
+    run = run_geocode(spark, read_inputs(spark, tables_dir), f"{root}/geocode")
     yearly = {
         y: write_yearly(spark, run.table, y, f"{root}/yearly/{yearly_table_name(y)}") for y in _years(spark, run.table)
     }
@@ -204,7 +204,7 @@ def finalize(spark: SparkSession, geocoded: DataFrame, path: str) -> DataFrame:
 def finalize_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geocode, then write the clean fact table; returns the written fact."""
     root = run_dir(spark, "finalize")
-    run = run_geocode(spark, _inputs(spark, tables_dir), f"{root}/geocode")
+    run = run_geocode(spark, read_inputs(spark, tables_dir), f"{root}/geocode")
     return finalize(spark, geo.read_geocoded(spark, run.table), f"{root}/fact")
 
 
@@ -231,7 +231,7 @@ def write_marts(spark: SparkSession, fact: DataFrame, root: str) -> DataFrame:
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven count tables of the reporting layer, written with the metadata record."""
     root = run_dir(spark, "marts")
-    return write_marts(spark, geo.fact(_inputs(spark, tables_dir)), root)
+    return write_marts(spark, geo.fact(read_inputs(spark, tables_dir)), root)
 
 
 def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,7 +243,7 @@ def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     the written tables with their row counts.
     """
     root = run_dir(spark, "dashboard")
-    long_marts = write_marts(spark, geo.fact(_inputs(spark, tables_dir)), f"{root}/marts")
+    long_marts = write_marts(spark, geo.fact(read_inputs(spark, tables_dir)), f"{root}/marts")
     ym = marts.mart_table(long_marts, "ano_mes").withColumnsRenamed({"Año": "Ano"})
     wd = marts.mart_table(long_marts, "dia_semana")
     prov = marts.mart_table(long_marts, "provincia")
@@ -284,7 +284,7 @@ def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_typed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the monthly province mart as CSV and read it back with its declared types."""
     root = run_dir(spark, "typed-csv")
-    mart = marts.count_by_month_province(geo.fact(_inputs(spark, tables_dir)))
+    mart = marts.count_by_month_province(geo.fact(read_inputs(spark, tables_dir)))
     schema = T.StructType(
         [
             T.StructField("Ano_Mes", T.StringType(), True),
@@ -299,7 +299,7 @@ def scan_typed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_lenient_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each yearly geocoded table as CSV and read them all back as text."""
     root = run_dir(spark, "lenient-csv")
-    run = run_geocode(spark, _inputs(spark, tables_dir), f"{root}/geocode")
+    run = run_geocode(spark, read_inputs(spark, tables_dir), f"{root}/geocode")
     paths = []
     for year in _years(spark, run.table):
         yearly = write_yearly(spark, run.table, year, f"{root}/yearly/{yearly_table_name(year)}")
@@ -319,7 +319,7 @@ REVIEW_COLUMNS = (
 def export_review_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write unmatched geocoded calls as CSV for manual review; return it read back."""
     root = run_dir(spark, "review")
-    run = run_geocode(spark, _inputs(spark, tables_dir), f"{root}/geocode")
+    run = run_geocode(spark, read_inputs(spark, tables_dir), f"{root}/geocode")
     unmatched = geo.read_geocoded(spark, run.table).where(F.col("DPA_PARROQ").isNull())
     review = unmatched.select(
         timestamp_text("Fecha").alias("Fecha"),
@@ -334,7 +334,7 @@ def export_review_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metadata_json_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the metadata record as one JSON object and read it back."""
     root = run_dir(spark, "metadata")
-    meta = marts.dataset_metadata(geo.fact(_inputs(spark, tables_dir)))
+    meta = marts.dataset_metadata(geo.fact(read_inputs(spark, tables_dir)))
     record = meta.select(*[f.name for f in sinks.METADATA_SCHEMA.fields])
     sinks.write_json_record(record, f"{root}/metadatos.json")
     return sinks.read_json_record(spark, f"{root}/metadatos.json")

@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sirena.sources.tables import EXPORT_NAMES, LANDED_NAMES
+from sirena.sources.tables import LANDED_NAMES
 
 EXPORT_NAME_PATTERN = r"^(emergencias|incidentes)_[^/]*\.csv$"
 EARLIER_OUTPUT_SUFFIX = "_georreferenciado.csv"
+# Earlier merges of such outputs; counting them too would double their calls.
+MERGED_OUTPUT_SUFFIX = "_completo_georreferenciado.csv"
 YEAR_FOLDER_PATTERN = r"^[0-9]{4}$"
 
 # Columns an export must have to be geocoded; Servicio and Subtipo are optional.
@@ -185,27 +187,42 @@ def file_manifest(listing: DataFrame) -> DataFrame:
 # Reading CSV exports
 # ---------------------------------------------------------------------------
 
-_EXPORT_TO_INTERNAL = {name: name for name in EXPORT_NAMES}
-_EXPORT_TO_INTERNAL[""] = "extra"
+def header_names(header: Column) -> Column:
+    """The names of ``clean_header`` in lower case."""
+    return F.transform(clean_header(header), F.lower)
 
 
-def layout_columns(header: Sequence[str]) -> list[str]:
-    """Column names to bind for one header layout, in file order.
+def read_by_header(
+    spark: SparkSession, root: str, files: DataFrame, columns: dict[str, str], sep: str, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Read CSV files whose columns differ, as text, binding each file's columns by its own header.
+
+    ``files`` has ``file_path`` (relative to ``root``) and ``header``; ``columns`` gives for each
+    name in a header, in lower case, the column it goes to.  A column that a file lacks is
+    NULL.  All files are one scan by position; the positions are looked up in the small
+    table of headers, so no layout costs a scan of its own.
 
-    Known export names keep their name, the blank eighth column becomes
-    ``extra`` and any other name is kept (it is dropped when selecting).
-    Duplicated names get a positional suffix so that the schema is valid.
+    Values may hold separators, quotes and line breaks.  For the sake of line breaks a
+    file is read by one task; files are many.
     """
-    seen: dict[str, int] = {}
-    out = []
-    for i, raw in enumerate(header):
-        name = raw.lstrip(BYTE_ORDER_MARK).strip()
-        name = _EXPORT_TO_INTERNAL.get(name, name or f"_c{i}")
-        if name in seen:
-            name = f"{name}__{i}"
-        seen[name] = i
-        out.append(name)
-    return out
+    names = header_names(F.col("header"))
+    places = files.select("file_path", *[F.array_position(names, n).alias(f"_{c}") for n, c in columns.items()])
+    known = files.select("file_path", F.size("header").alias("width")).collect()
+    width = max([row.width for row in known], default=1)
+    fields = [f"_{i}" for i in range(width)]
+    rows = spark.createDataFrame([], ", ".join(f"{f} string" for f in ["source_file", *fields]))
+    if known:
+        relative = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
+        rows = (
+            spark.read.schema(T.StructType([T.StructField(f, T.StringType(), True) for f in fields]))
+            .options(sep=sep, header=True, encoding=encoding, quote='"', escape='"', mode="PERMISSIVE", multiLine=True)
+            .csv([f"{root.rstrip('/')}/{row.file_path}" for row in known])
+            .select(F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("source_file"), *fields)
+        )
+    values = F.array(*fields)
+    return rows.join(bounded_broadcast(places, MAX_BROADCAST_FILES), F.col("source_file") == F.col("file_path")).select(
+        "source_file", *[F.get(values, F.col(f"_{c}").cast("int") - 1).alias(c) for c in columns.values()]
+    )
 
 
 def sniff_headers(spark: SparkSession, root: str, paths: Sequence[str], sep: str = ";") -> DataFrame:
@@ -238,14 +255,10 @@ def read_call_exports(
 
     ``listing`` gives ``file_path`` (relative to ``root``) and ``header``;
     CSV files whose header the listing lacks are sniffed first.
-    Files are grouped by header layout and each layout is scanned once with
-    a declared all-text schema in that layout's column order; the layouts are
-    then aligned by name.  A multi-file CSV scan with one schema would bind
-    by position and silently swap reordered columns.
+    Names are compared without regard to case; the blank eighth column is ``extra``.
 
     Returns the landed call shape: ``source_file`` and the eight raw columns
-    (lower-case names), with NULL where a file lacks a column.  Only the
-    distinct layouts and their file lists reach the driver.
+    (lower-case names), with NULL where a file lacks a column.
     """
     root = root.rstrip("/")
     known = listing.where(F.col("header").isNotNull()).select("file_path", "header")
@@ -257,41 +270,4 @@ def read_call_exports(
     ]
     if unknown:
         known = known.unionByName(sniff_headers(spark, root, unknown, sep))
-    layouts = (
-        known.groupBy("header")
-        .agg(F.sort_array(F.collect_list("file_path")).alias("paths"))
-        .collect()
-    )
-    parts: list[DataFrame] = []
-    for row in layouts:
-        names = layout_columns(row["header"])
-        schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-        df = (
-            spark.read.schema(schema)
-            .option("sep", sep)
-            .option("header", True)
-            .option("encoding", encoding)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv([f"{root}/{p}" for p in row["paths"]])
-        )
-        file_uri = F.col("_metadata.file_path")
-        relative = F.regexp_extract(file_uri, r"([^/]+/[^/]+)$", 1)
-        source_file = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-        cols = [source_file.alias("source_file")]
-        for export_name, landed_name in zip(EXPORT_NAMES, LANDED_NAMES):
-            if export_name in names:
-                cols.append(F.col(export_name).alias(landed_name))
-            else:
-                cols.append(F.lit(None).cast("string").alias(landed_name))
-        parts.append(df.select(*cols))
-    if not parts:
-        schema = T.StructType(
-            [T.StructField(n, T.StringType(), True) for n in ("source_file",) + LANDED_NAMES]
-        )
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return read_by_header(spark, root, known, {"" if c == "extra" else c: c for c in LANDED_NAMES}, sep, encoding)

@@ -39,6 +39,8 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
+    # Values may hold line breaks; a part file is then read by one task.
+    "multiLine": "true",
 }
 
 METADATA_SCHEMA = T.StructType(
