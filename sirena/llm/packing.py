@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import count
 
@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from sirena.llm.byte_bpe import SPLIT_PATTERN
 from sirena.llm.storage import stage
@@ -48,6 +49,19 @@ def _encoding(definition: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def _encoder(definition: bytes) -> Callable[[str], np.ndarray]:
+    """A function from text to ids."""
+    encoding = _encoding(definition)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of white space too long for its pattern; the slower library has no such limit
+            return np.array(Tokenizer.from_str(definition.decode("utf-8")).encode(text, add_special_tokens=False).ids)
+
+    return encode
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows) if rows else [[]] * len(schema)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -81,7 +95,7 @@ def pack_documents(
     ]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(shared.value).encode_to_numpy
+        encode = _encoder(shared.value)
         number = count(TaskContext.get().partitionId() * _PER_TASK)
         room: list[tuple[int, int]] = []  # (free ids, sequence) of the open windows, fullest first
         held: dict[int, list[tuple]] = {}
@@ -94,7 +108,7 @@ def pack_documents(
             )
             done: list[tuple] = []
             for doc, text in zip(*batch.columns):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     n = len(piece)

@@ -29,6 +29,9 @@ LONG_RUN = re.compile(rf"[{RUN}]{{12,}}")
 #: Automata learn from so many first characters of an example.
 LEARNED = 256
 
+#: How far the limit of a kind with one example lies below it; with n examples an nth of that.
+FEW = 2.0
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "format")
 SPANS = "array<struct<kind string, start int, end int>>"
@@ -162,14 +165,19 @@ class Automaton:
 
 
 class Formats:
-    """Automata of credentials with the least score each accepts, and one of ordinary runs."""
+    """Automata of credentials with the least score each accepts, and one of ordinary runs.
+
+    A kind accepts what scores like all but the lowest twentieth of its examples; the fewer
+    there are, the further below them its limit lies.
+    """
 
     def __init__(self, examples: dict[str, list[str]]):
-        learned = [Automaton(texts) for kind, texts in sorted(examples.items()) if kind != "ordinary" and len(texts) >= 20]
-        kinds = [texts for kind, texts in sorted(examples.items()) if kind != "ordinary" and len(texts) >= 20]
-        self.credentials = [
-            (a, sorted(a.score(text[:LEARNED]) for text in texts)[len(texts) // 20]) for a, texts in zip(learned, kinds)
-        ]
+        self.credentials = []
+        for kind, texts in sorted(examples.items()):
+            if kind != "ordinary" and texts:
+                automaton = Automaton(texts)
+                scores = sorted(automaton.score(text[:LEARNED]) for text in texts)
+                self.credentials.append((automaton, scores[len(texts) // 20] - FEW / len(texts)))
         self.ordinary = Automaton(examples["ordinary"]) if examples.get("ordinary") else None
 
     def accept(self, text: str) -> bool:
