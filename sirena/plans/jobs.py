@@ -22,7 +22,7 @@ from sirena.functions.codes import lenient_int, strict_int, strip_float_suffix
 from sirena.functions.dates import parse_call_date
 from sirena.functions.text import norm, norm_province
 from sirena.operators import catalog as cat
-from sirena.operators import marts, quality, reports, search
+from sirena.operators import incidents, marts, quality, reports, search
 from sirena.operators.cleaning import as_clean_table, clean_calls, province_filter_counts
 from sirena.plans import geocode as geo
 from sirena.session import run_dir
@@ -517,3 +517,18 @@ def search_catalog_names(
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# ---------------------------------------------------------------------------
+# Incidents and unusual days
+# ---------------------------------------------------------------------------
+
+
+def group_calls_into_incidents(spark: SparkSession, tables_dir: str, gap_minutes: int = 10) -> DataFrame:
+    """Calls that report the same emergency, grouped, so that incidents can be counted."""
+    return incidents.group_calls(_fact(spark, tables_dir), gap_minutes)
+
+
+def unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a province has far more or fewer calls than on the same weekday around them."""
+    return incidents.unusual_days(_fact(spark, tables_dir), tables.province_list(spark, tables_dir))

@@ -28,7 +28,7 @@ def test_fact_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_all_marts_scan_the_calls_once(spark, small_dir):
-    fact = geo.fact(jobs._inputs(spark, small_dir))
+    fact = geo.fact(jobs.read_inputs(spark, small_dir))
     plan = _plan(marts.all_marts(fact))
     assert plan.count("FileScan parquet") - plan.count("parish_catalog") - plan.count("export_files") >= 1
     scans_of_calls = [line for line in plan.splitlines() if "FileScan parquet" in line and "incident_calls" in line]
@@ -38,7 +38,7 @@ def test_all_marts_scan_the_calls_once(spark, small_dir):
 
 
 def test_dashboard_figures_equal_those_of_the_fact(spark, small_dir):
-    fact = geo.fact(jobs._inputs(spark, small_dir))
+    fact = geo.fact(jobs.read_inputs(spark, small_dir))
     by_month = marts.count_by_year_month(fact)
     expected = reports.dashboard_kpis(
         marts.dataset_metadata(fact),
