@@ -125,22 +125,34 @@ def phrase_counts(docs: DataFrame, most: int, least: int, group_column: str, tex
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Phrases that may be frequent with their counts, and as size 0 the words of each group."""
+        held: dict[int, list] = {}  # by key: language, phrase, size and count
+        totals: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            rows = [*held.values(), *([lang, b"", 0, n] for lang, n in totals.items())]
+            held.clear()
+            totals.clear()
+            langs, texts, sizes, counts = zip(*rows) if rows else ((),) * 4
+            return pa.RecordBatch.from_arrays(
+                [pa.array(langs, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())],
+                ["lang", "phrase", "size", "f"],
+            )
+
         for langs, found in phrases(batches):
             some = np.flatnonzero(sketch.may_hold(found.keys))
-            _, first, which = np.unique(found.keys[some], return_index=True, return_inverse=True)
+            keys, first, which = np.unique(found.keys[some], return_index=True, return_inverse=True)
             counts = np.bincount(which, found.weight[some], len(first)).astype(np.int64)
-            first = some[first]
-            totals: Counter[str] = Counter()
+            for key, i, n in zip(keys.tolist(), some[first].tolist(), counts.tolist()):
+                if (known := held.get(key)) is None:
+                    held[key] = [langs[found.chunk[i]], found.text(i), int(found.size[i]), n]
+                else:
+                    known[3] += n
             single = found.size == 1
             for chunk, n in enumerate(np.bincount(found.chunk[single], found.weight[single], len(langs)).astype(np.int64).tolist()):
                 totals[langs[chunk]] += n
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([langs[c] for c in found.chunk[first].tolist()] + list(totals), pa.string()),
-                 pa.array([found.text(i) for i in first.tolist()] + [b""] * len(totals), pa.binary()).cast(pa.string()),
-                 pa.array(found.size[first].tolist() + [0] * len(totals), pa.int32()),
-                 pa.array(counts.tolist() + list(totals.values()), pa.int64())],
-                ["lang", "phrase", "size", "f"],
-            )
+            if len(held) > 1 << 17:
+                yield counted()
+        yield counted()
 
     counts = stage(
         dictionary.mapInArrow(frequent, "lang string, phrase string, size int, f long")
