@@ -153,17 +153,19 @@ MART_KEYS = (
 _META_SETS = (("servicios", ("serv",)), ("total", ()))
 
 
-def all_marts(fact: DataFrame) -> DataFrame:
+def all_marts(fact: DataFrame, *by: str) -> DataFrame:
     """The seven marts as one long table ``(mart, key1, key2, Cantidad)``.
 
     One scan of the fact; ``grouping_id`` tells a subtotal's NULL from a
     NULL key, and groups with a NULL key are left out.  Keys are text,
     numbers in plain decimal.  The fact is counted by all keys together before
     the counts are expanded into the sets.  Two extra sets (``servicios`` per service and
-    ``total``) carry what the metadata record needs.
+    ``total``) carry what the metadata record needs.  With columns ``by``, which come
+    first in the result, every group of theirs has marts of its own.
     """
     f = F.col("Fecha")
     keyed = fact.select(
+        *by,
         F.year(f).cast("string").alias("y"),
         F.month(f).cast("string").alias("m"),
         weekday_monday0(f).cast("string").alias("wd"),
@@ -175,13 +177,13 @@ def all_marts(fact: DataFrame) -> DataFrame:
     )
     names = ["y", "m", "wd", "prov", "ym", "canton", "serv", "parr"]
     sets = [[k for k in (k1, k2) if k] for _, k1, k2 in MART_KEYS] + [list(s) for _, s in _META_SETS]
-    counted = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
-    grouped = counted.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in names])
+    counted = keyed.groupBy(*by, *names).agg(F.count(F.lit(1)).alias("n"))
+    grouped = counted.groupingSets([[F.col(c) for c in (*by, *s)] for s in sets], *[F.col(c) for c in (*by, *names)])
     agg = grouped.agg(F.sum("n").alias("Cantidad"), F.grouping_id().alias("_gid"))
 
     def gid(keys: list[str]) -> int:
         # grouping_id bit i (from the left, most significant first) is 1 when
-        # column i is aggregated away.
+        # column i is aggregated away; those of ``by``, the most significant, never are.
         bits = 0
         for i, c in enumerate(names):
             if c not in keys:
@@ -207,7 +209,7 @@ def all_marts(fact: DataFrame) -> DataFrame:
         key2 = F.when(is_set, second) if key2 is None else key2.when(is_set, second)
         valid = F.when(is_set, not_null) if valid is None else valid.when(is_set, not_null)
     return agg.where(valid).select(
-        mart.alias("mart"), key1.alias("key1"), key2.alias("key2"), "Cantidad"
+        *by, mart.alias("mart"), key1.alias("key1"), key2.alias("key2"), "Cantidad"
     )
 
 

@@ -213,14 +213,14 @@ def finalize_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def write_marts(spark: SparkSession, fact: DataFrame, root: str) -> DataFrame:
-    """Compute all marts in one scan of ``fact`` and write them with the metadata.
+def write_marts(spark: SparkSession, counts: DataFrame, root: str) -> DataFrame:
+    """Write the counts of ``marts.all_marts`` as marts with the metadata; returns the seven marts.
 
     The long table is written once (Parquet), then each mart is written as
     its own comma-separated file with header and the metadata record as one
     JSON object, all from the small written table.
     """
-    sinks.write_parquet(marts.all_marts(fact), f"{root}/all")
+    sinks.write_parquet(counts, f"{root}/all")
     long_marts = spark.read.parquet(f"{root}/all")
     for mart, (file_name, _, _) in marts.MART_FILES.items():
         sinks.write_single_csv(marts.mart_table(long_marts, mart), f"{root}/{file_name}.csv")
@@ -231,7 +231,7 @@ def write_marts(spark: SparkSession, fact: DataFrame, root: str) -> DataFrame:
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven count tables of the reporting layer, written with the metadata record."""
     root = run_dir(spark, "marts")
-    return write_marts(spark, geo.fact(read_inputs(spark, tables_dir)), root)
+    return write_marts(spark, marts.all_marts(geo.fact(read_inputs(spark, tables_dir))), root)
 
 
 def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,7 +243,7 @@ def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     the written tables with their row counts.
     """
     root = run_dir(spark, "dashboard")
-    long_marts = write_marts(spark, geo.fact(read_inputs(spark, tables_dir)), f"{root}/marts")
+    long_marts = write_marts(spark, marts.all_marts(geo.fact(read_inputs(spark, tables_dir))), f"{root}/marts")
     ym = marts.mart_table(long_marts, "ano_mes").withColumnsRenamed({"Año": "Ano"})
     wd = marts.mart_table(long_marts, "dia_semana")
     prov = marts.mart_table(long_marts, "provincia")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,6 +59,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def read_parquet_or_empty(spark: SparkSession, schema: T.StructType | str, path: str) -> DataFrame:
+    """The table at ``path``, empty if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Comma-separated UTF-8 text with a header line, one part file per task."""
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
