@@ -3,15 +3,17 @@
 Iterative quantisation learns rotations after which the signs of centred
 vectors make balanced codes that lose little.  Codes are cut into substrings, each
 the key of a table: similar vectors differ in few bits, so they share the key of
-some table.  Vectors that do are compared by their cosine.  Substrings grow
-with the number of vectors, and so does the number of tables, which keeps both the
-buckets small and the chance to miss a pair below one in a thousand.
+some table.  Vectors that do are compared by their cosine.  How often similar vectors
+differ in a bit depends on the data, so it is measured: from it follows how many tables
+keep the chance to miss a pair at the threshold below one in a thousand, and which length
+of the keys makes tables and buckets cheapest together.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
-from math import ceil, log, log2
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,12 @@ from sirena.llm.components import components
 from sirena.llm.storage import stage
 from sirena.llm.vectors import commonest_length, is_usable, matrix, rotation
 
-#: Chance that similar vectors differ in a bit, from above, and that a pair shares no key.
-BIT_DIFFERS, MISSED = 0.1, 0.001
+#: Mean chance, at most, that a pair at the threshold shares no key.
+MISSED = 0.0005
+#: To send a vector to one more table costs about as much as to compare it with this many others.
+WORTH = 256
+#: Rows of similarities computed at a time.
+SLICE = 512
 #: Buckets with more vectors are compared in pairs of blocks.
 BLOCK = 4096
 
@@ -44,6 +50,38 @@ def learn_rotations(sample: np.ndarray, count: int, rounds: int = 30) -> tuple[n
     return mean, np.hstack(found)
 
 
+def _moved(unit: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector a random one at that cosine to it."""
+    side = np.random.default_rng(0).normal(size=unit.shape)
+    side -= (side * unit).sum(axis=1, keepdims=True) * unit
+    side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-12)
+    return cosine * unit + np.sqrt(1 - cosine**2) * side
+
+
+def choose_tables(sample: np.ndarray, least: float, n: int) -> tuple[int, int]:
+    """Bits in a key and number of tables with which ``n`` vectors like ``sample`` are compared."""
+    mean, turns = learn_rotations(sample, ceil(512 / sample.shape[1]))
+    unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    differ = ((unit - mean) @ turns > 0) != ((_moved(unit, least) - mean) @ turns > 0)
+    differ = np.minimum(differ.mean(axis=1), 0.5)  # of each pair: the mean over pairs would hide the hard ones
+
+    def tables(width: int) -> int:
+        no_key = 1 - (1 - differ) ** width
+        return 1 + bisect_left(range(1, 1 << 14), True, key=lambda t: bool((no_key**t).mean() <= MISSED))
+
+    needed = {width: tables(width) for width in range(1, 31)}
+    width = min(needed, key=lambda w: needed[w] * (1 + n / 2**w / WORTH))
+    return width, needed[width]
+
+
+def _similarities(x: np.ndarray, least: float) -> np.ndarray:
+    """Which pairs of unit vectors have that cosine or more, a slice of rows at a time."""
+    similar = np.empty((len(x), len(x)), bool)
+    for s in range(0, len(x), SLICE):
+        np.greater_equal(x[s : s + SLICE] @ x.T, least, out=similar[s : s + SLICE])
+    return similar | similar.T
+
+
 def _first_of_components(similar: np.ndarray) -> np.ndarray:
     """For each row the smallest row reachable through the symmetric matrix ``similar``."""
     first, done = np.arange(len(similar)), np.zeros(len(similar), bool)
@@ -88,10 +126,10 @@ def similar_vectors(
     n = distinct.count()
     if not n:
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    width = min(30, max(8, ceil(log2(n)) - 8))
-    tables = ceil(log(MISSED) / log(1 - (1 - BIT_DIFFERS) ** width))
     chosen = distinct.orderBy(F.xxhash64("node"), "node").limit(sample).select("vector").toArrow()
-    mean, turns = learn_rotations(matrix(chosen["vector"]), ceil(width * tables / size))
+    learned_from = matrix(chosen["vector"])
+    width, tables = choose_tables(learned_from, least, n)
+    mean, turns = learn_rotations(learned_from, ceil(width * tables / size))
     turns = turns[:, : width * tables]
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +170,7 @@ def similar_vectors(
             at, i, j = (group[c][0].as_py() for c in ("at", "i", "j"))
             node, copies, x = group["node"].to_numpy(), group["copies"].to_numpy(), matrix(group["vector"])
             x /= np.linalg.norm(x, axis=1, keepdims=True)
-            similar = x @ x.T >= least
+            similar = _similarities(x, least)
             np.fill_diagonal(similar, False)
             if i != j:  # pairs in one block are compared where it meets itself
                 own = group["block"].to_numpy()
