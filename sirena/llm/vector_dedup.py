@@ -58,8 +58,8 @@ def _moved(unit: np.ndarray, cosine: float) -> np.ndarray:
     return cosine * unit + np.sqrt(1 - cosine**2) * side
 
 
-def choose_tables(sample: np.ndarray, least: float, n: int) -> tuple[int, int]:
-    """Bits in a key and number of tables with which ``n`` vectors like ``sample`` are compared."""
+def choose_tables(sample: np.ndarray, least: float, n: float) -> tuple[int, int]:
+    """Bits in a key and number of tables with which ``n`` vectors of a label, like ``sample``, are compared."""
     mean, turns = learn_rotations(sample, ceil(512 / sample.shape[1]))
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     differ = ((unit - mean) @ turns > 0) != ((_moved(unit, least) - mean) @ turns > 0)
@@ -123,7 +123,8 @@ def similar_vectors(
     distinct = stage(
         rows.where(able).groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "distinct"
     )
-    n = distinct.count()
+    sizes = distinct.groupBy("label").count().agg(F.sum(F.col("count") ** 2) / F.sum("count"))
+    n = sizes.first()[0]  # vectors of its label that the average vector meets
     if not n:
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     chosen = distinct.orderBy(F.xxhash64("node"), "node").limit(sample).select("vector").toArrow()
