@@ -125,33 +125,37 @@ def phrase_counts(docs: DataFrame, most: int, least: int, group_column: str, tex
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Phrases that may be frequent with their counts, and as size 0 the words of each group."""
-        held: dict[int, list] = {}  # by key: language, phrase, size and count
+        held: list[tuple[str, bytes, int]] = []  # language, phrase and size
+        keys, sums, place = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)  # sorted; place: in held
         totals: Counter[str] = Counter()
 
         def counted() -> pa.RecordBatch:
-            rows = [*held.values(), *([lang, b"", 0, n] for lang, n in totals.items())]
-            held.clear()
-            totals.clear()
-            langs, texts, sizes, counts = zip(*rows) if rows else ((),) * 4
+            langs, texts, sizes = zip(*held, *((lang, b"", 0) for lang in totals)) if held or totals else ((),) * 3
+            counts = np.concatenate([sums[np.argsort(place)], np.fromiter(totals.values(), np.int64)])
             return pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())],
+                [pa.array(langs, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()), pa.array(counts)],
                 ["lang", "phrase", "size", "f"],
             )
 
         for langs, found in phrases(batches):
             some = np.flatnonzero(sketch.may_hold(found.keys))
-            keys, first, which = np.unique(found.keys[some], return_index=True, return_inverse=True)
+            here, first, which = np.unique(found.keys[some], return_index=True, return_inverse=True)
             counts = np.bincount(which, found.weight[some], len(first)).astype(np.int64)
-            for key, i, n in zip(keys.tolist(), some[first].tolist(), counts.tolist()):
-                if (known := held.get(key)) is None:
-                    held[key] = [langs[found.chunk[i]], found.text(i), int(found.size[i]), n]
-                else:
-                    known[3] += n
+            at = np.searchsorted(keys, here)
+            known = at < len(keys)
+            known[known] = keys[at[known]] == here[known]
+            sums[at[known]] += counts[known]
+            new = ~known
+            place = np.insert(place, at[new], np.arange(len(held), len(held) + new.sum()))
+            keys, sums = np.insert(keys, at[new], here[new]), np.insert(sums, at[new], counts[new])
+            held += [(langs[found.chunk[i]], found.text(i), int(found.size[i])) for i in some[first[new]].tolist()]
             single = found.size == 1
             for chunk, n in enumerate(np.bincount(found.chunk[single], found.weight[single], len(langs)).astype(np.int64).tolist()):
                 totals[langs[chunk]] += n
             if len(held) > 1 << 17:
                 yield counted()
+                held, keys, sums, place = [], keys[:0], sums[:0], place[:0]
+                totals.clear()
         yield counted()
 
     counts = stage(
