@@ -3,8 +3,9 @@
 A vector is turned by a random rotation and kept as the signs of its
 components, with two scalars: its length and how well the signs fit its
 direction.  From these an inner product with any query is estimated, with a bound
-on the error.  Vectors whose upper bound reaches the k-th best lower bound are
-compared in full; all others cannot be among the nearest, but for rare errors.
+on the error.  The likeliest vectors are compared in full first.  Vectors whose upper
+bound reaches the k-th best of those are compared too; all others cannot be among
+the nearest, but for rare errors.
 """
 
 from __future__ import annotations
@@ -82,28 +83,40 @@ def nearest(
             ids, x = ids[order], x[order]
             packed = np.frombuffer(b"".join(others["code"].to_pylist()), np.uint8).reshape(len(ids), -1)[order]
             signs = np.unpackbits(packed, axis=1, count=size).astype(np.float32) * 2 - 1
-            length, fit = (others[c].to_numpy()[order].astype(np.float32) for c in ("length", "fit"))
+            length, fit = (others[c].to_numpy()[order] for c in ("length", "fit"))
             spread = error_width * length * np.sqrt(np.maximum(1 - fit**2, 0)) / (fit * np.sqrt(max(size - 1, 1)))
+            scale = length / (fit * np.sqrt(size))
+            directions, rounding = (x / length[:, None]).astype(np.float32), length * (size + 8) * 2.0**-23
             for at in range(0, len(q), 128):
                 part = q[at : at + 128]
-                guess = ((part @ rotate).astype(np.float32) @ signs.T) * (length / (fit * np.sqrt(size)))
-                error = np.linalg.norm(part, axis=1).astype(np.float32)[:, None] * spread
-                lower = guess - error
-                lower[q_ids[at : at + 128, None] == ids] = -np.inf
-                best = np.partition(lower, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -np.inf)
-                for i, least in enumerate(best):
-                    near = np.flatnonzero(guess[i] + error[i] >= least)
-                    near = near[ids[near] != q_ids[at + i]]
+                part_ids, part = q_ids[at : at + 128], part / np.linalg.norm(part, axis=1)[:, None]
+                guess = ((part @ rotate).astype(np.float32) @ signs.T) * scale
+                guess[part_ids[:, None] == ids] = -np.inf
+                few = min(4 * k, len(ids))
+                likely = np.argpartition(guess, -few, axis=1)[:, -few:]
+                for i, query in enumerate(part.astype(np.float32)):
+
+                    def close(rows: np.ndarray) -> tuple[np.ndarray, float]:
+                        """Products in single precision with their rounding errors added, and what the k-th best has at least."""
+                        products, most = (directions[rows] @ query) * length[rows], rounding[rows]
+                        products[ids[rows] == part_ids[i]] = -np.inf
+                        least = np.partition(products - most, -k)[-k] if len(rows) > k else -np.inf
+                        return products + most, least
+
+                    near = np.flatnonzero(guess[i] + spread >= close(likely[i])[1])
+                    upper, least = close(near)
+                    near = near[(upper >= least) & (ids[near] != part_ids[i])]
                     # Summed row by row, so that equal vectors have equal scores.
-                    scores = (x[near] * part[i]).sum(axis=1)
+                    scores = (x[near] * q[at + i]).sum(axis=1)
                     top = np.argsort(-scores, kind="stable")[:k]
-                    found.append((np.full(len(top), q_ids[at + i]), ids[near[top]], scores[top]))
+                    found.append((np.full(len(top), part_ids[i]), ids[near[top]], scores[top]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 2 + [np.empty(0)]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
 
     def dealt(df: DataFrame, own: str, n: int, other: str, n_other: int) -> DataFrame:
         """Each row to its own block, once for every block of the other side."""
-        return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n))).withColumn(
+        # Both sides need keys of one type: equal numbers of unlike types go to different tasks.
+        return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")).withColumn(
             other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
         )
 
