@@ -29,14 +29,16 @@ from sirena.llm.storage import hash_filter, stage
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 #: A cluster with more sets or n-grams than this is compared in pairs of blocks.
-BLOCK_SETS, BLOCK_GRAMS = 2000, 1 << 21
+BLOCK_SETS, BLOCK_GRAMS = 2000, 1 << 19
+#: Documents whose keys a task holds at a time.
+DOCUMENTS_AT_ONCE = 1000
 
 
 class _Words(dict):
     """Hash by word, emptied when full."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1 << 18:
+        if len(self) >= 1 << 16:
             self.clear()
         value = xxhash.xxh3_64_intdigest(word)
         if len(word) <= 64:
@@ -272,8 +274,11 @@ def similar_documents(
     )
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, sizes, keys, least, seen = [], [], [], [], set()
+        seen: set[bytes] = set()
+        for batch in (b.slice(at, DOCUMENTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
+            nodes, sizes, keys, least = [], [], [], []
+            if len(seen) > 10 * DOCUMENTS_AT_ONCE:
+                seen.clear()
             for text in batch.column(2):
                 grams = gram_set(text.as_py(), n)
                 node = xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None

@@ -69,7 +69,11 @@ class Model:
 def _train(texts: list[np.ndarray], toxic: np.ndarray, steps: int = 20_000, rate: float = 0.05) -> Model:
     """Stochastic gradient descent; ``texts`` hold the embedding rows of each word."""
     rng = np.random.default_rng(0)
-    embeddings = rng.normal(0, 0.02, (BUCKETS, SIZE)).astype(np.float32)
+    used = np.unique(np.concatenate([rows.ravel() for rows in texts]))
+    # Every row is drawn, in parts, but only those in use are kept.
+    part = BUCKETS >> 4
+    drawn = (rng.normal(0, 0.02, (part, SIZE)).astype(np.float32) for _ in range(16))
+    embeddings = np.concatenate([x[used[used // part == i] - i * part] for i, x in enumerate(drawn)])
     # The first component starts as how much likelier a text with this row is to be toxic, shrunk for rare
     # rows, so that the largest responses fall on telling words from the start.
     seen, bad = np.zeros(BUCKETS), np.zeros(BUCKETS)
@@ -78,10 +82,9 @@ def _train(texts: list[np.ndarray], toxic: np.ndarray, steps: int = 20_000, rate
         seen[distinct] += 1
         bad[distinct] += label
     prior = toxic.mean()
-    embeddings[:, 0] = np.log((bad + 10 * prior) / (seen + 10) / prior)
-    used = np.unique(np.concatenate([rows.ravel() for rows in texts]))
-    embeddings = np.concatenate((embeddings[used], np.zeros((1, SIZE), np.float32)))
-    texts = [np.searchsorted(used, rows) for rows in texts]
+    embeddings[:, 0] = np.log((bad + 10 * prior) / (seen + 10) / prior)[used]
+    embeddings = np.concatenate((embeddings, np.zeros((1, SIZE), np.float32)))
+    texts = [np.searchsorted(used, rows).astype(np.int32) for rows in texts]
     filters = {w: rng.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS}
     for kernel in filters.values():
         kernel[:, 0] += 0.3
