@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirena.functions.codes import clean_code
-from sirena.functions.text import is_usable_province, norm
+from sirena.functions.text import PROVINCE_SENTINELS, is_usable_province, norm
 
 NAME_COLUMNS = ("provincia", "Canton", "Parroquia")
 TEXT_COLUMNS = ("provincia", "Canton", "Parroquia", "Servicio", "Subtipo")
@@ -21,8 +21,12 @@ NORM_COLUMNS = (("prov_norm", "provincia"), ("canton_norm", "Canton"), ("parr_no
 
 
 def usable_province(raw_province: Column) -> Column:
-    """True when the normalized province is not NULL, ``0`` or the undelimited zone."""
-    return is_usable_province(norm(raw_province))
+    """True when the normalized province is not NULL, ``0`` or the undelimited zone.
+
+    Few names are as long as the zone's or hold a ``0``; only those are normalized.
+    """
+    doubtful = raw_province.contains("0") | (F.length(raw_province) >= min(len(s) for s in PROVINCE_SENTINELS if s != "0"))
+    return F.when(raw_province.isNull(), False).when(doubtful, is_usable_province(norm(raw_province))).otherwise(True)
 
 
 def normalize_calls(raw: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def clean_calls(raw: DataFrame) -> DataFrame:
 
     Repeated rows are kept: equal rows may be separate calls.
     """
-    return drop_unusable_province(normalize_calls(raw))
+    return normalize_calls(raw.where(usable_province(F.col("provincia"))))
 
 
 def province_filter_counts(raw: DataFrame) -> DataFrame:

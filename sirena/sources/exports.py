@@ -158,8 +158,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def calls_of_files(calls: DataFrame, files: DataFrame, max_broadcast: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """Calls whose ``source_file`` is among ``files.file_path`` (a semi-join)."""
-    keys = bounded_broadcast(files.select(F.col("file_path").alias("_file")), max_broadcast)
+    """Calls whose ``source_file`` is among ``files.file_path`` (a semi-join).
+
+    The name passes through ``explode``, so that the conditions which chose the files
+    are not tested again on every call.
+    """
+    keys = bounded_broadcast(files.select(F.explode(F.array("file_path")).alias("_file")), max_broadcast)
     return calls.join(keys, calls["source_file"] == keys["_file"], "left_semi")
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from sirena.operators import marts, reports
+from sirena.operators.cleaning import usable_province
 from sirena.plans import geocode as geo
 from sirena.plans import jobs
 
@@ -55,3 +58,15 @@ def test_dashboard_figures_equal_those_of_the_fact(spark, small_dir):
 def test_marts_aggregate_before_the_shuffle(spark, small_dir):
     plan = _plan(jobs.count_by_month_province(spark, small_dir))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_calls_are_not_tested_for_what_chose_their_files(spark, small_dir):
+    filters = [line for line in _plan(jobs.count_by_province(spark, small_dir)).splitlines() if "source_file" in line]
+    assert filters and not any("incidentes" in line for line in filters)
+
+
+def test_usable_provinces_are_those_of_normalized_names(spark):
+    names = ["Azuay", "0", " 0 ", "10", "", None, "Zona no delimitada", "ZÓNA \t No  Delimitáda ", "zona no delimitada 2"]
+    rows = spark.createDataFrame([(n,) for n in names], "p string")
+    kept = [r.p for r in rows.where(usable_province(F.col("p"))).collect()]
+    assert kept == ["Azuay", "10", "", "zona no delimitada 2"]
