@@ -8,6 +8,7 @@ from sirena.operators import marts, reports
 from sirena.operators.cleaning import usable_province
 from sirena.plans import geocode as geo
 from sirena.plans import jobs
+from sirena.streaming import geocode_stream
 
 
 def _plan(df) -> str:
@@ -70,3 +71,13 @@ def test_usable_provinces_are_those_of_normalized_names(spark):
     rows = spark.createDataFrame([(n,) for n in names], "p string")
     kept = [r.p for r in rows.where(usable_province(F.col("p"))).collect()]
     assert kept == ["Azuay", "10", "", "zona no delimitada 2"]
+
+
+def test_many_small_files_are_few_micro_batches(spark, scratch):
+    row = spark.createDataFrame([("2021/emergencias_a.csv",) + ("1",) * 8], geocode_stream.LANDED_SCHEMA)
+    for _ in range(10):
+        row.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    stream = geocode_stream.landed_stream(spark, f"{scratch}/landing").writeStream.format("noop")
+    query = stream.option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [10]
