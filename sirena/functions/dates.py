@@ -2,9 +2,8 @@
 
 Exports write the call time day first (``5/7/2021``, ``05/07/2021 08:05:09``)
 or, in files re-exported by the cleaning stage, ISO (``2021-07-05 08:05:00``).
-Parsing recognises each layout with one regular expression, splits it into
-its numeric parts and builds the value with ``try_make_timestamp_ntz``; the
-result is a time-zone-free timestamp, and impossible dates such as
+Parsing recognises each layout with one regular expression, brings day-first
+texts into ISO order and casts them; the result is a time-zone-free timestamp, and impossible dates such as
 ``31/2/2021`` become NULL instead of failing the job under ANSI mode.
 """
 
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$"
-_PART_SEPARATORS = r"[/: -]"
 
 # Spanish month abbreviations for months 1 to 12, as shown on the reports.
 MONTH_ABBREVIATIONS = (
@@ -29,28 +27,16 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _timestamp(parts: Column, year: int, month: int, day: int) -> Column:
-    def at(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).cast("int")
-
-    hour = F.coalesce(at(4), F.lit(0))
-    minute = F.coalesce(at(5), F.lit(0))
-    second = F.coalesce(at(6), F.lit(0))
-    # make_timestamp rolls second 60 over to the next minute; treat it as invalid.
-    return F.when(
-        second < 60,
-        F.try_make_timestamp_ntz(at(year), at(month), at(day), hour, minute, second),
+def _day_first_as_iso(text: Column) -> Column:
+    """``d/M/yyyy`` with an optional time as ``yyyy-M-d`` with the same time."""
+    day = F.substring_index(text, "/", 1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    year_and_time = F.substring_index(text, "/", -1)
+    return F.concat(
+        F.substring(year_and_time, 1, 4), F.lit("-"), month, F.lit("-"), day, F.substring(year_and_time, 5, len(" HH:mm:ss"))
     )
 
 
-def _from_parts(text: Column, year: int, month: int, day: int) -> Column:
-    # The split is bound once as a lambda variable, so the six part lookups
-    # never repeat it, even where the optimizer copies the expression into a
-    # pushed-down filter.
-    wrapped = F.array(F.split(text, _PART_SEPARATORS))
-    return F.transform(wrapped, lambda parts: _timestamp(parts, year, month, day)).getItem(0)
-
-
 def parse_call_date(col: Column | str) -> Column:
     """Parse a raw call date, day first, to ``timestamp_ntz``.
 
@@ -59,7 +45,8 @@ def parse_call_date(col: Column | str) -> Column:
     means midnight.  Anything else, and impossible dates, give NULL.
     """
     t = F.trim(_c(col))
-    return F.when(t.rlike(DAY_FIRST), _from_parts(t, 3, 2, 1)).when(t.rlike(ISO_DATE), _from_parts(t, 1, 2, 3))
+    iso = F.when(t.rlike(DAY_FIRST), _day_first_as_iso(t)).when(t.rlike(ISO_DATE), t)
+    return iso.try_cast("timestamp_ntz")
 
 
 def parse_iso_timestamp(col: Column | str) -> Column:

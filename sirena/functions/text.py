@@ -74,7 +74,13 @@ def null_tokens(col: Column | str) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
-def _collapse_spaces(c: Column) -> Column:
+def fold_letters(c: Column) -> Column:
+    """Lower case without accents, every white space a plain space."""
+    return F.lower(F.translate(c, *folding_table()))
+
+
+def collapse_spaces(c: Column) -> Column:
+    """Runs of spaces as one space, none at either end."""
     return F.trim(F.when(c.contains("  "), F.regexp_replace(c, " {2,}", " ")).otherwise(c))
 
 
@@ -88,11 +94,10 @@ def norm(col: Column | str) -> Column:
     ``''``.  Applying it twice changes nothing.
     """
     c = F.col(col) if isinstance(col, str) else col
-    src, dst = folding_table()
-    folded = F.lower(F.translate(c, src, dst))
+    folded = fold_letters(c)
     for letter, spelled in LIGATURES:
         folded = F.replace(folded, F.lit(letter), F.lit(spelled))
-    return _collapse_spaces(folded)
+    return collapse_spaces(folded)
 
 
 def norm_province(col: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirena.functions.codes import clean_code
-from sirena.functions.text import PROVINCE_SENTINELS, is_usable_province, norm
+from sirena.functions.text import PROVINCE_SENTINELS, collapse_spaces, fold_letters, is_usable_province, norm
 
 NAME_COLUMNS = ("provincia", "Canton", "Parroquia")
 TEXT_COLUMNS = ("provincia", "Canton", "Parroquia", "Servicio", "Subtipo")
@@ -24,9 +24,12 @@ def usable_province(raw_province: Column) -> Column:
     """True when the normalized province is not NULL, ``0`` or the undelimited zone.
 
     Few names are as long as the zone's or hold a ``0``; only those are normalized.
+    The folded name is bound once as a lambda variable: filters do not share repeated
+    parts, and with them the code generated for a scan of calls grows too long to be compiled.
     """
     doubtful = raw_province.contains("0") | (F.length(raw_province) >= min(len(s) for s in PROVINCE_SENTINELS if s != "0"))
-    return F.when(raw_province.isNull(), False).when(doubtful, is_usable_province(norm(raw_province))).otherwise(True)
+    unusable = F.exists(F.array(fold_letters(raw_province)), lambda name: collapse_spaces(name).isin(*PROVINCE_SENTINELS))
+    return F.when(raw_province.isNull(), False).when(doubtful, ~unusable).otherwise(True)
 
 
 def normalize_calls(raw: DataFrame) -> DataFrame:

@@ -73,6 +73,11 @@ def test_usable_provinces_are_those_of_normalized_names(spark):
     assert kept == ["Azuay", "10", "", "zona no delimitada 2"]
 
 
+def test_province_filter_folds_each_name_once(spark):
+    rows = spark.range(1).selectExpr("cast(id as string) as provincia").where(usable_province(F.col("provincia")))
+    assert rows._jdf.queryExecution().analyzed().toString().count("translate(") == 1
+
+
 def test_many_small_files_are_few_micro_batches(spark, scratch):
     row = spark.createDataFrame([("2021/emergencias_a.csv",) + ("1",) * 8], geocode_stream.LANDED_SCHEMA)
     for _ in range(10):
