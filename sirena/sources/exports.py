@@ -203,26 +203,27 @@ def read_by_header(
 
     ``files`` has ``file_path`` (relative to ``root``) and ``header``; ``columns`` gives for each
     name in a header, in lower case, the column it goes to.  A column that a file lacks is
-    NULL.  All files are one scan by position; the positions are looked up in the small
-    table of headers, so no layout costs a scan of its own.
+    NULL.  Files with equally many columns are one scan by position, as a line shorter than its
+    schema is costly to read; the positions are looked up in the small table of headers.
 
     Values may hold separators, quotes and line breaks.  For the sake of line breaks a
     file is read by one task; files are many.
     """
     names = header_names(F.col("header"))
     places = files.select("file_path", *[F.array_position(names, n).alias(f"_{c}") for n, c in columns.items()])
-    known = files.select("file_path", F.size("header").alias("width")).collect()
-    width = max([row.width for row in known], default=1)
-    fields = [f"_{i}" for i in range(width)]
+    by_width = files.groupBy(F.size("header").alias("width")).agg(F.collect_list("file_path").alias("paths")).collect()
+    fields = [f"_{i}" for i in range(max([row.width for row in by_width], default=1))]
     rows = spark.createDataFrame([], ", ".join(f"{f} string" for f in ["source_file", *fields]))
-    if known:
-        relative = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
-        rows = (
-            spark.read.schema(T.StructType([T.StructField(f, T.StringType(), True) for f in fields]))
+    relative = F.substring_index(F.col("_metadata.file_path"), "/", -2)
+    decoded = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    for width, paths in sorted(by_width):
+        scan = (
+            spark.read.schema(T.StructType([T.StructField(f, T.StringType(), True) for f in fields[:width]]))
             .options(sep=sep, header=True, encoding=encoding, quote='"', escape='"', mode="PERMISSIVE", multiLine=True)
-            .csv([f"{root.rstrip('/')}/{row.file_path}" for row in known])
-            .select(F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("source_file"), *fields)
+            .csv([f"{root.rstrip('/')}/{path}" for path in sorted(paths)])
+            .select(F.when(relative.contains("%"), decoded).otherwise(relative).alias("source_file"), *fields[:width])
         )
+        rows = rows.unionByName(scan, allowMissingColumns=True)
     values = F.array(*fields)
     return rows.join(bounded_broadcast(places, MAX_BROADCAST_FILES), F.col("source_file") == F.col("file_path")).select(
         "source_file", *[F.get(values, F.col(f"_{c}").cast("int") - 1).alias(c) for c in columns.values()]

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -43,6 +44,25 @@ def test_exports_bind_columns_by_header(spark, scratch):
     assert (b.servicio, b.subtipo, b.extra) == ("Tránsito", "Choque", "x")
 
 
+def test_no_export_is_read_with_more_columns_than_it_has(spark, scratch):
+    headers = {
+        "2021/emergencias_a.csv": ["Fecha", "provincia"],
+        "2021/emergencias_b+c%.csv": ["provincia", "Fecha", ""],
+        "2022/emergencias_d.csv": ["Canton", "provincia", "Fecha"],
+    }
+    for name, header in headers.items():
+        _write(f"{scratch}/{name}", f"{';'.join(header)}\n{';'.join(f'of {h}' for h in header)}\n")
+    listing = spark.createDataFrame(list(headers.items()), "file_path string, header array<string>")
+    calls = exports.read_call_exports(spark, scratch, listing)
+    scans = [line for line in calls._jdf.queryExecution().analyzed().toString().splitlines() if "Relation" in line and line.endswith("csv")]
+    assert sorted(len(re.findall(r"_[0-9]+#", line)) for line in scans) == [2, 3]
+    assert {(r.source_file, r.fecha, r.provincia, r.canton, r.extra) for r in calls.collect()} == {
+        ("2021/emergencias_a.csv", "of Fecha", "of provincia", None, None),
+        ("2021/emergencias_b+c%.csv", "of Fecha", "of provincia", None, "of "),
+        ("2022/emergencias_d.csv", "of Fecha", "of provincia", "of Canton", None),
+    }
+
+
 def test_csv_round_trip_keeps_text(spark, scratch):
     values = [(" lead", "trail ", "a,b", 'say "hi"', "Año"), ("", None, "x", "y", "z")]
     cols = ("c1", "c2", "c3", "c4", "c5")
