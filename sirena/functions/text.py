@@ -69,9 +69,12 @@ def folding_table() -> tuple[str, str]:
 
 
 def null_tokens(col: Column | str) -> Column:
-    """Turn the export's "no value" texts into SQL NULL; keep all else verbatim."""
+    """Turn the export's "no value" texts into SQL NULL; keep all else verbatim.
+
+    An array keeps the generated code short: ``isin`` repeats itself for each text.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(~c.isin(*NULL_TOKENS), c)
+    return F.when(~F.array_contains(F.array(*[F.lit(t) for t in NULL_TOKENS]), c), c)
 
 
 def fold_letters(c: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirena.functions.codes import clean_code
-from sirena.functions.text import PROVINCE_SENTINELS, collapse_spaces, fold_letters, is_usable_province, norm
+from sirena.functions.text import PROVINCE_SENTINELS, fold_letters, is_usable_province, norm
 
 NAME_COLUMNS = ("provincia", "Canton", "Parroquia")
 TEXT_COLUMNS = ("provincia", "Canton", "Parroquia", "Servicio", "Subtipo")
@@ -23,12 +23,14 @@ NORM_COLUMNS = (("prov_norm", "provincia"), ("canton_norm", "Canton"), ("parr_no
 def usable_province(raw_province: Column) -> Column:
     """True when the normalized province is not NULL, ``0`` or the undelimited zone.
 
-    Few names are as long as the zone's or hold a ``0``; only those are normalized.
-    The folded name is bound once as a lambda variable: filters do not share repeated
-    parts, and with them the code generated for a scan of calls grows too long to be compiled.
+    Only names that begin like one of these, or with a letter beyond ASCII, are folded.
+    The lambda keeps this test apart from the code generated for the columns, which
+    together with it would be too long to be compiled, and then is many times slower.
     """
-    doubtful = raw_province.contains("0") | (F.length(raw_province) >= min(len(s) for s in PROVINCE_SENTINELS if s != "0"))
-    unusable = F.exists(F.array(fold_letters(raw_province)), lambda name: collapse_spaces(name).isin(*PROVINCE_SENTINELS))
+    initials = "".join(s[0] + s[0].upper() for s in PROVINCE_SENTINELS)
+    doubtful = raw_province.rlike(rf"^[\x00-\x20]*([{initials}]|[^\x00-\x7f])")
+    spellings = "|".join(s.replace(" ", " +") for s in PROVINCE_SENTINELS)
+    unusable = F.exists(F.array(fold_letters(raw_province)), lambda name: name.rlike(f"^ *({spellings}) *$"))
     return F.when(raw_province.isNull(), False).when(doubtful, ~unusable).otherwise(True)
 
 

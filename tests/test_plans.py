@@ -86,3 +86,11 @@ def test_many_small_files_are_few_micro_batches(spark, scratch):
     query = stream.option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start()
     query.awaitTermination()
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [10]
+
+
+def test_province_filter_folds_only_names_that_may_be_unusable(spark):
+    odd = ["\u00a00", "\t\u017bona no\u00a0delimitada", "\u0301zona no delimitada", "00", "Zamora", "\u00d1ajate"]
+    rows = spark.createDataFrame([(n,) for n in odd], "p string").where(usable_province(F.col("p")))
+    assert [r.p for r in rows.collect()] == ["00", "Zamora", "\u00d1ajate"]
+    # Length says nothing: most long names are ordinary ones.
+    assert "length(" not in rows._jdf.queryExecution().analyzed().toString()
